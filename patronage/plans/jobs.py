@@ -43,7 +43,7 @@ def clean_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(raw)
 
 
-def _materialise(df: DataFrame, name: str) -> DataFrame:
+def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write to a fresh folder under the shared work folder and read it back."""
     spark = df.sparkSession
     path = work_path(spark, name)
@@ -53,7 +53,7 @@ def _materialise(df: DataFrame, name: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean invoice lines, written as a table and read back."""
-    return _materialise(clean_invoice_lines(spark, data_dir), "clean_lines")
+    return materialise(clean_invoice_lines(spark, data_dir), "clean_lines")
 
 
 def clean_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def customers_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: invoice lines -> one scored, segmented row per customer, written and read back."""
-    return _materialise(customers_from_lines(spark, data_dir), "customer_table")
+    return materialise(customers_from_lines(spark, data_dir), "customer_table")
 
 
 def customer_table_from_payments(spark: SparkSession, data_dir: str) -> DataFrame:

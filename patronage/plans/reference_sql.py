@@ -1,0 +1,56 @@
+"""DuckDB statements that state what the table-level jobs return.
+
+Each job with a SQL form has a ``sql/<job name>.sql`` file beside this
+module. Files may read the raw tables by name and two derived relations:
+``clean_lines`` (``sql/clean_lines.sql``) and ``customers``
+(``sql/customer_table.sql`` over the clean lines). ``statement(name)``
+returns a self-contained statement with those relations defined as common
+table expressions. The statements serve as independent checks of the Spark
+plans; they are not used to compute anything.
+"""
+
+from __future__ import annotations
+
+import os
+
+SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+
+# Statements of clean lines per source; the customer table is built over one of them.
+LINE_STATEMENTS = ("clean_lines", "payment_lines", "receipt_lines")
+# Jobs whose clean lines come from a source other than the invoice-line export.
+LINES_FOR = {"customer_table_from_payments": "payment_lines",
+             "customer_table_from_receipts": "receipt_lines"}
+
+
+def _read(name: str) -> str:
+    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
+        lines = [ln for ln in fh.read().splitlines() if not ln.lstrip().startswith("--")]
+    return "\n".join(lines).strip().rstrip(";")
+
+
+def available() -> list[str]:
+    """Job names that have a statement."""
+    return sorted(f[:-4] for f in os.listdir(SQL_DIR)
+                  if f.endswith(".sql") and f[:-4] not in LINE_STATEMENTS)
+
+
+def statement(name: str) -> str:
+    """The job's statement, with ``clean_lines`` and ``customers`` defined when used."""
+    body = _read(name)
+    if name in LINE_STATEMENTS:
+        return body
+    ctes = []
+    if "clean_lines" in body or "customers" in body:
+        ctes.append(f"clean_lines AS (\n{_read(LINES_FOR.get(name, 'clean_lines'))}\n)")
+    if "customers" in body:
+        ctes.append(f"customers AS (\n{_read('customer_table')}\n)")
+    if not ctes:
+        return body
+    head = "WITH " + ",\n".join(ctes)
+    if body[:5].upper() == "WITH ":
+        return head + ",\n" + body[5:]
+    return head + "\n" + body
+
+
+def all_statements() -> dict[str, str]:
+    return {name: statement(name) for name in available()}

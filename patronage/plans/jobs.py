@@ -19,7 +19,8 @@ from patronage.operators.conform import alias_report, fuzzy_report
 from patronage.operators.customers import add_clv
 from patronage.plans.customer_table import build_customer_table, customer_features
 from patronage.session import work_path
-from patronage.sources import tables
+from patronage.streaming.incremental import IncrementalLoad
+from patronage.sources import sinks, tables
 from patronage.sources.tables import LINEAGE_COLUMNS
 
 
@@ -273,3 +274,27 @@ def campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.campaign_roi(customers_from_lines(spark, data_dir),
                                   tables.campaign_plans(spark, data_dir))
 
+
+
+# ------------------------------------------------------------------ exports
+
+def export_customers(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the customer table as UTF-8 CSV with a header (replacing an earlier export); read it back."""
+    target = path or work_path(spark, "customer-export")
+    return sinks.export_customers(customer_table(spark, data_dir), target)
+
+
+def export_rfm(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the seven-column customer file (id, R, F, M, CLV, health, segment); read it back."""
+    target = path or work_path(spark, "rfm-export")
+    return sinks.export_columns(customer_table(spark, data_dir), target)
+
+
+# --------------------------------------------------------- incremental loads
+
+def incremental_line_load(spark: SparkSession, data_dir: str, root: str | None = None,
+                          files_per_run: int = 50) -> DataFrame:
+    """Load the export file by file (``files_per_run`` files per run) into the clean-line table."""
+    loader = IncrementalLoad(spark, root or work_path(spark, "incremental-lines"))
+    loader.run_all(tables.invoice_lines(spark, data_dir), files_per_run)
+    return loader.lines()

@@ -22,21 +22,26 @@ LINES_FOR = {"customer_table_from_payments": "payment_lines",
              "customer_table_from_receipts": "receipt_lines"}
 
 
-def _read(name: str) -> str:
-    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
+def _read(name: str, directory: str = SQL_DIR) -> str:
+    if not os.path.exists(os.path.join(directory, f"{name}.sql")):
+        directory = SQL_DIR
+    with open(os.path.join(directory, f"{name}.sql"), encoding="utf-8") as fh:
         lines = [ln for ln in fh.read().splitlines() if not ln.lstrip().startswith("--")]
     return "\n".join(lines).strip().rstrip(";")
 
 
-def available() -> list[str]:
-    """Job names that have a statement."""
-    return sorted(f[:-4] for f in os.listdir(SQL_DIR)
+def available(directory: str = SQL_DIR) -> list[str]:
+    """Job names that have a statement in ``directory``."""
+    return sorted(f[:-4] for f in os.listdir(directory)
                   if f.endswith(".sql") and f[:-4] not in LINE_STATEMENTS)
 
 
-def statement(name: str) -> str:
-    """The job's statement, with ``clean_lines`` and ``customers`` defined when used."""
-    body = _read(name)
+def statement(name: str, directory: str = SQL_DIR) -> str:
+    """The job's statement, with ``clean_lines`` and ``customers`` defined when used.
+
+    Statements kept in another ``directory`` may use the same two relations.
+    """
+    body = _read(name, directory)
     if name in LINE_STATEMENTS:
         return body
     ctes = []
@@ -52,5 +57,5 @@ def statement(name: str) -> str:
     return head + "\n" + body
 
 
-def all_statements() -> dict[str, str]:
-    return {name: statement(name) for name in available()}
+def all_statements(directory: str = SQL_DIR) -> dict[str, str]:
+    return {name: statement(name, directory) for name in available(directory)}

@@ -1,92 +1,189 @@
-"""Global ranks without a single-partition window.
-
-``Window.orderBy(x)`` with no partition key moves every row into one task.
-Here rows are range-partitioned on (value, id), sorted inside each
-partition and numbered locally; per-partition counts (one row per
-partition, so a bounded broadcast) turn local numbers into global ones.
-Range bounds are sampled, so the numbered rows are checkpointed before
-the counts are taken: both then read the same materialised partitions.
-
-Ties share the average of their row numbers. A value can span several
-range partitions, so its first and last row numbers are combined per
-(partition, value) first; a value held by a third of all rows therefore
-never lands in a single task.
+"""Global ranks and exact quantiles without a single-partition window or a full sort.
+
+Ranks (``rank_columns``). ``Window.orderBy(x)`` with no partition key moves
+every row into one task. Instead, each measure's rows are cut into buckets
+of consecutive (value, key) order by boundaries taken from a seeded hash
+sample; a row's bucket is a plain expression over those literal
+boundaries, so it is the same on every recomputation and nothing has to be
+checkpointed. One window partitioned by (measure, bucket) numbers the rows;
+per-bucket counts (one row per bucket) turn local numbers into global row
+numbers. The key breaks ties, so a value held by a third of all rows is
+still spread over many buckets.
+
+Ties share the average of their row numbers. A value can only span buckets
+if it equals a boundary value; the first and last row numbers of those few
+values are gathered in one small aggregate and the rest come from a window
+inside each bucket.
+
+Quantiles (``quantile_values``). A mergeable sketch (``percentile_approx``)
+brackets each wanted order statistic; a second pass counts the rows below the
+bracket and gathers the distinct values inside it with their counts
+(bounded by the sketch's rank error, not by the data). The exact order
+statistics are read off on the driver, with linear interpolation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.session import ensure_checkpoint_dir
+# Rows per bucket the ranking aims for; buckets grow in number with the data.
+TARGET_BUCKET_ROWS = 200_000
+SAMPLE_PER_BUCKET = 200
+SKETCH_ACCURACY = 20_000
+_SEED = 7
 
-_PART_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
+def _before(v: Column, k: Column, bound: tuple) -> Column:
+    bv, bk = bound
+    return (v < F.lit(bv)) | ((v == F.lit(bv)) & (k < F.lit(bk)))
 
-def add_global_rank(df: DataFrame, value: str, key: str, prefix: str,
-                    num_partitions: int | None = None, with_avg_rank: bool = True) -> DataFrame:
-    """Add ``{prefix}_row`` and ``{prefix}_avg_rank`` (both 1-based).
 
-    ``{prefix}_row`` is the row number in ascending (value, key) order, so
-    equal values are broken by the smaller key. ``{prefix}_avg_rank`` is
-    the mean row number of all rows sharing the value. ``key`` must be
-    unique and ``value`` non-null.
-    """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (df.repartitionByRange(parts, F.col(value), F.col(key))
-                .sortWithinPartitions(value, key)
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
-    numbered = (numbered
-                .withColumn("_part", F.shiftright("_mid", _PART_BITS))
-                .withColumn("_local", F.col("_mid").bitwiseAND((1 << _PART_BITS) - 1)))
-
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
-    row_col = f"{prefix}_row"
-    ranked = (numbered.join(F.broadcast(offsets), "_part")
-              .withColumn(row_col, F.col("_offset") + F.col("_local") + 1)
-              .drop("_offset", "_local", "_mid"))
-    if not with_avg_rank:
-        return ranked.drop("_part")
-
-    local_span = ranked.groupBy("_part", value).agg(F.min(row_col).alias("_lo"),
-                                                    F.max(row_col).alias("_hi"))
-    span = local_span.groupBy(value).agg(F.min("_lo").alias("_glo"), F.max("_hi").alias("_ghi"))
-    part_span = (local_span.join(span, value)
-                 .select("_part", value,
-                         ((F.col("_glo") + F.col("_ghi")) / 2.0).alias(f"{prefix}_avg_rank")))
-    return ranked.join(part_span, ["_part", value]).drop("_part")
-
-
-def exact_quantiles(df: DataFrame, value: str, key: str, probs: dict[str, float],
-                    num_partitions: int | None = None) -> DataFrame:
-    """One row of exact quantiles of ``value``, by linear interpolation.
-
-    For probability p the position is p x (n - 1) from 0 between order
-    statistics (p = 0.5 is the usual median: the mean of the two middle
-    values for an even count). Only the rows at the needed positions are
-    kept after a distributed ranking, so no task buffers all values.
-    Returns NULLs for an empty input.
+def _bucket_expr(v: Column, k: Column, bounds: list[tuple]) -> Column:
+    expr = None
+    for i, b in enumerate(bounds):
+        cond = _before(v, k, b)
+        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+    return F.lit(0) if expr is None else expr.otherwise(F.lit(len(bounds)))
+
+
+def _boundaries(long: DataFrame, n: int, buckets: int) -> dict[str, list[tuple]]:
+    """Per measure, ``buckets - 1`` (value, key) cut points from a seeded hash sample."""
+    if buckets <= 1:
+        return {}
+    frac = min(1.0, buckets * SAMPLE_PER_BUCKET / max(n, 1))
+    cut = int(frac * (1 << 30))
+    sample = (long.where(F.pmod(F.xxhash64(F.lit(_SEED), F.col("_k")), F.lit(1 << 30)) < F.lit(cut))
+              .select("_m", "_v", "_k").collect())
+    by_measure: dict[str, list[tuple]] = {}
+    for r in sample:
+        by_measure.setdefault(r["_m"], []).append((r["_v"], r["_k"]))
+    out = {}
+    for m, rows in by_measure.items():
+        rows.sort()
+        picks = [rows[(i * len(rows)) // buckets] for i in range(1, buckets)]
+        out[m] = sorted(set(picks))
+    return out
+
+
+def rank_columns(df: DataFrame, measures: Sequence[str], key: str, n: int | None = None,
+                 buckets: int | None = None) -> DataFrame:
+    """``df`` plus ``{m}_row`` (1-based, ascending (m, key)) and ``{m}_avg_rank`` per measure.
+
+    ``key`` must be unique and the measures non-null.
     """
-    vals = df.select(F.col(value).cast("double").alias("_v"), F.col(key).alias("_k")) \
-        .where(F.col("_v").isNotNull())
-    ranked = add_global_rank(vals, "_v", "_k", "_q", num_partitions, with_avg_rank=False)
-    n = vals.select(F.count(F.lit(1))).scalar()
-    aggs = []
-    for name, p in probs.items():
-        pos = (n - 1) * F.lit(float(p))
-        lo = F.floor(pos) + 1
-        hi = F.ceil(pos) + 1
-        frac = pos - F.floor(pos)
-        v_lo = F.max(F.when(F.col("_q_row") == lo, F.col("_v")))
-        v_hi = F.max(F.when(F.col("_q_row") == hi, F.col("_v")))
-        aggs.append((v_lo + (v_hi - v_lo) * F.max(frac)).alias(name))
-    wanted = F.lit(False)
-    for p in probs.values():
-        pos = (n - 1) * F.lit(float(p))
-        wanted = wanted | (F.col("_q_row") == F.floor(pos) + 1) | (F.col("_q_row") == F.ceil(pos) + 1)
-    return ranked.where(wanted).agg(*aggs)
+    n = df.count() if n is None else n
+    buckets = buckets or max(1, math.ceil(n / TARGET_BUCKET_ROWS))
+    long = df.select(F.col(key).alias("_k"), F.explode(F.array(*[
+        F.struct(F.lit(m).alias("_m"), F.col(m).cast("double").alias("_v")) for m in measures])).alias("_mv")) \
+        .select("_k", "_mv._m", "_mv._v")
+    bounds = _boundaries(long, n, buckets)
+    bucket = None
+    for m in measures:
+        expr = _bucket_expr(F.col("_v"), F.col("_k"), bounds.get(m, []))
+        bucket = F.when(F.col("_m") == m, expr) if bucket is None else bucket.when(F.col("_m") == m, expr)
+    long = long.withColumn("_b", bucket)
+
+    counts = long.groupBy("_m", "_b").count().collect()
+    offset_of: dict[tuple, int] = {}
+    size_of: dict[tuple, int] = {}
+    for m in measures:
+        running = 0
+        for r in sorted((r for r in counts if r["_m"] == m), key=lambda r: r["_b"]):
+            offset_of[(m, r["_b"])] = running
+            size_of[(m, r["_b"])] = r["count"]
+            running += r["count"]
+    offset = None
+    for (m, b), off in offset_of.items():
+        cond = (F.col("_m") == m) & (F.col("_b") == b)
+        offset = F.when(cond, F.lit(off)) if offset is None else offset.when(cond, F.lit(off))
+
+    # Values split across buckets end their lowest bucket and fill any bucket in between, so
+    # their global first and last rows follow from the bucket sizes and their own counts.
+    spans: dict[tuple, tuple] = {}
+    if bounds:
+        is_edge = None
+        for m, bs in bounds.items():
+            cond = (F.col("_m") == m) & F.col("_v").isin(sorted({bv for bv, _ in bs}))
+            is_edge = cond if is_edge is None else is_edge | cond
+        per_value: dict[tuple, list] = {}
+        for r in long.where(is_edge).groupBy("_m", "_b", "_v").count().collect():
+            per_value.setdefault((r["_m"], r["_v"]), []).append((r["_b"], r["count"]))
+        for (m, v), parts in per_value.items():
+            lo_b = min(b for b, _ in parts)
+            if lo_b == max(b for b, _ in parts):
+                continue
+            in_lo = next(c for b, c in parts if b == lo_b)
+            first = offset_of[(m, lo_b)] + size_of[(m, lo_b)] - in_lo + 1
+            spans[(m, v)] = (first, first + sum(c for _, c in parts) - 1)
+
+    in_bucket = Window.partitionBy("_m", "_b").orderBy("_v", "_k")
+    same_value = Window.partitionBy("_m", "_b", "_v")
+    lo = F.min("_row").over(same_value)
+    hi = F.max("_row").over(same_value)
+    for (m, v), (first, last) in spans.items():
+        cond = (F.col("_m") == m) & (F.col("_v") == v)
+        lo = F.when(cond, F.lit(first)).otherwise(lo)
+        hi = F.when(cond, F.lit(last)).otherwise(hi)
+    ranked = (long.withColumn("_row", F.row_number().over(in_bucket) + offset)
+              .withColumn("_lo", lo).withColumn("_hi", hi))
+    ranked = ranked.withColumn("_avg", (F.col("_lo") + F.col("_hi")) / 2.0)
+    wide_ranks = ranked.groupBy(F.col("_k").alias(key)).agg(*[
+        agg for m in measures for agg in (
+            F.max(F.when(F.col("_m") == m, F.col("_row"))).cast("bigint").alias(f"{m}_row"),
+            F.max(F.when(F.col("_m") == m, F.col("_avg"))).alias(f"{m}_avg_rank"))])
+    return df.join(wide_ranks, key)
+
+
+def quantile_values(df: DataFrame, value: str, probs: dict[str, float],
+                    accuracy: int = SKETCH_ACCURACY) -> dict[str, float | None]:
+    """Exact quantiles of ``value`` (linear interpolation at p x (n - 1)), computed in two passes."""
+    v = F.col(value).cast("double")
+    vals = df.select(v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    margin = 4.0 / accuracy
+    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs.values() for d in (-margin, margin)})
+    head = vals.agg(F.count(F.lit(1)).alias("n"),
+                    F.percentile_approx("_v", edges, accuracy).alias("q")).first()
+    n = head["n"]
+    if not n:
+        return {name: None for name in probs}
+    bracket = dict(zip(edges, head["q"]))
+    out: dict[str, float | None] = {}
+    todo = dict(probs)
+    while todo:
+        name, p = next(iter(todo.items()))
+        lo = bracket[min(1.0, max(0.0, p - margin))]
+        hi = bracket[min(1.0, max(0.0, p + margin))]
+        # One pass: rows below the bracket fold into the NULL group, values inside keep their counts.
+        grouped = (vals.where(F.col("_v") <= hi)
+                   .groupBy(F.when(F.col("_v") >= lo, F.col("_v")).alias("_v")).count().collect())
+        stats = sum(r["count"] for r in grouped if r["_v"] is None)
+        inside = sorted((r for r in grouped if r["_v"] is not None), key=lambda r: r["_v"])
+        pos = p * (n - 1)
+        want = [math.floor(pos), math.ceil(pos)]
+        found = {}
+        rank = stats
+        for r in inside:
+            for w in want:
+                if rank <= w < rank + r["count"]:
+                    found[w] = r["_v"]
+            rank += r["count"]
+        if len(found) < len(set(want)):
+            # The sketch missed (it cannot for its stated accuracy); fall back to the whole range.
+            bracket[min(1.0, max(0.0, p - margin))] = float("-inf")
+            bracket[min(1.0, max(0.0, p + margin))] = float("inf")
+            continue
+        a, b = found[want[0]], found[want[1]]
+        out[name] = a + (b - a) * (pos - math.floor(pos))
+        del todo[name]
+    return out
+
+
+def exact_quantiles(df: DataFrame, value: str, key: str | None, probs: dict[str, float]) -> DataFrame:
+    """One row with a column per wanted quantile (see ``quantile_values``); ``key`` is unused."""
+    values = quantile_values(df, value, probs)
+    return df.sparkSession.range(1).select(
+        *[F.lit(values[name]).cast("double").alias(name) for name in probs])

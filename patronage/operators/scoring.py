@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.numeric import round_half_even
-from patronage.operators.ranking import add_global_rank
+from patronage.operators.ranking import rank_columns
 
 DEFAULT_BINS = 5
 
@@ -17,12 +17,9 @@ RISK_SEGMENTS = ("At Risk", "Hibernating")
 
 
 def add_rank_columns(customers: DataFrame, measures=("recency", "frequency", "monetary"),
-                     key: str = "customer_id", num_partitions: int | None = None) -> DataFrame:
-    """Row number and average rank per measure (``{m}_row``, ``{m}_avg_rank``)."""
-    out = customers
-    for m in measures:
-        out = add_global_rank(out, m, key, m, num_partitions)
-    return out
+                     key: str = "customer_id", n: int | None = None) -> DataFrame:
+    """Row number and average rank per measure (``{m}_row``, ``{m}_avg_rank``), all in one pass."""
+    return rank_columns(customers, measures, key, n)
 
 
 def bucket_expr(row: Column, n: Column, bins: int = DEFAULT_BINS) -> Column:
@@ -66,11 +63,11 @@ def segment_expr(r: Column, f: Column, m: Column, frequency: Column) -> Column:
             .otherwise("Hibernating"))
 
 
-def score_customers(customers: DataFrame, bins: int = DEFAULT_BINS,
-                    num_partitions: int | None = None) -> DataFrame:
+def score_customers(customers: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
     """Add health_score, r/f/m scores, rfm_score and segment to a customer frame with p_alive."""
-    ranked = add_rank_columns(customers, num_partitions=num_partitions)
-    n = customers.select(F.count(F.lit(1))).scalar()
+    n_rows = customers.count()
+    ranked = add_rank_columns(customers, n=n_rows)
+    n = F.lit(n_rows)
     p_alive = F.col("p_alive") if "p_alive" in customers.columns else None
     r = F.lit(bins + 1) - bucket_expr(F.col("recency_row"), n, bins)
     out = (ranked

@@ -2,8 +2,8 @@
 
 Plan: scan -> project/filter -> whole-row de-duplication shuffle ->
 per-customer aggregate (map-side combined) -> checkpoint -> scalar
-subqueries (snapshot, highest frequency, count) -> three range-partitioned
-ranks -> CASE for the segment.
+subqueries (snapshot, highest frequency) -> one bucketed ranking pass for
+recency, frequency and spend -> CASE for the segment.
 """
 
 from __future__ import annotations

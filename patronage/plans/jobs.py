@@ -228,7 +228,7 @@ def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _seg(fn):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(customers_from_lines(spark, data_dir))
+        return fn(customer_table(spark, data_dir))
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
@@ -257,12 +257,12 @@ def segment_means_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_lookup(customers_from_lines(spark, data_dir),
+    return segments.segment_lookup(customer_table(spark, data_dir),
                                    tables.playbook_rules(spark, data_dir))
 
 
 def marketing_playbook(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaigns.marketing_playbook(customers_from_lines(spark, data_dir),
+    return campaigns.marketing_playbook(customer_table(spark, data_dir),
                                         tables.playbook_rules(spark, data_dir))
 
 
@@ -271,7 +271,7 @@ def playbook_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaigns.campaign_roi(customers_from_lines(spark, data_dir),
+    return campaigns.campaign_roi(customer_table(spark, data_dir),
                                   tables.campaign_plans(spark, data_dir))
 
 

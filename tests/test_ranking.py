@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.operators.ranking import add_global_rank, exact_quantiles
+from patronage.operators.ranking import exact_quantiles, rank_columns
 from patronage.operators.scoring import bucket_expr
 
 
@@ -16,17 +16,20 @@ def _frame(spark, values):
     return spark.createDataFrame(pdf), pdf
 
 
-@pytest.mark.parametrize("parts", [1, 3, 17])
-def test_rank_matches_pandas_with_a_hot_value(spark, parts):
+@pytest.mark.parametrize("buckets", [1, 3, 17])
+def test_rank_matches_pandas_with_a_hot_value(spark, buckets):
     rng = np.random.default_rng(7)
     values = rng.integers(0, 40, 900).astype(float)
     values[:300] = 5.0  # a third of all rows share one value
     df, pdf = _frame(spark, values)
-    got = add_global_rank(df, "v", "id", "r", num_partitions=parts).toPandas().sort_values("id")
-    expected_avg = pdf["v"].rank(method="average").to_numpy()
-    expected_row = pdf.sort_values(["v", "id"]).assign(row=np.arange(1, len(pdf) + 1)).sort_values("id")["row"]
-    assert np.allclose(got["r_avg_rank"].to_numpy(), expected_avg)
-    assert (got["r_row"].to_numpy() == expected_row.to_numpy()).all()
+    df = df.withColumn("w", -df["v"])
+    got = rank_columns(df, ["v", "w"], "id", buckets=buckets).toPandas().sort_values("id")
+    for col, vals in (("v", pdf["v"]), ("w", -pdf["v"])):
+        frame = pd.DataFrame({"id": pdf["id"], "x": vals})
+        expected_avg = frame["x"].rank(method="average").to_numpy()
+        expected_row = frame.sort_values(["x", "id"]).assign(row=np.arange(1, len(frame) + 1)).sort_values("id")
+        assert np.allclose(got[f"{col}_avg_rank"].to_numpy(), expected_avg)
+        assert (got[f"{col}_row"].to_numpy() == expected_row["row"].to_numpy()).all()
 
 
 def test_buckets_follow_the_integer_formula(spark):

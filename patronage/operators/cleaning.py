@@ -235,13 +235,41 @@ def clean_transactions(df: DataFrame, mapping: dict[str, str] | None = None,
     columns, and remove repeated rows. ``drop_columns`` removes load
     metadata (file names, landing times) so that a re-sent line counts once.
     """
+    if check_rows:
+        id_type = _check_ids_and_rows(df, mapping, drop_columns, id_type, timestamp_formats, cancel_prefix)
     lines = clean_lines_unchecked(df, mapping, drop_columns, id_type,
                                   timestamp_formats, cancel_prefix)
-    if check_rows:
-        ensure_rows(lines)
     return dedupe_lines(lines)
 
 
+def _check_ids_and_rows(df: DataFrame, mapping, drop_columns, id_type, timestamp_formats,
+                        cancel_prefix) -> str:
+    """Decide the id type and check that some line survives, in a single job.
+
+    Both answers are one-row results (the id test is a global ``bool_and``,
+    the survival test stops at the first surviving line), collected together.
+    """
+    conformed = conform_columns(df, mapping)
+    validate_columns(conformed)
+    dtype = conformed.schema["customer_id"].dataType
+    if id_type is None and isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        id_type = "bigint"
+    probe = clean_lines_unchecked(df, mapping, drop_columns, id_type or "string",
+                                  timestamp_formats, cancel_prefix)
+    checks = probe.select(F.lit("rows").alias("check"), F.lit(True).alias("ok")).limit(1)
+    if id_type is None:
+        ids = (conformed.where(F.col("customer_id").isNotNull())
+               .agg(F.coalesce(F.bool_and(_is_integral_id(F.col("customer_id"))), F.lit(True)).alias("ok"))
+               .select(F.lit("ids").alias("check"), "ok"))
+        checks = ids.unionByName(checks)
+    found = {r["check"]: r["ok"] for r in checks.collect()}
+    if "rows" not in found:
+        raise TransactionError("no valid rows: nothing survived cleaning")
+    if id_type is None:
+        id_type = "bigint" if found["ids"] else "string"
+    return id_type
+
+
 def validation_error(df: DataFrame, mapping: dict[str, str] | None = None,
                      drop_columns: Sequence[str] = ()) -> str | None:
     """The first failing check on a raw table, or None if it yields clean lines.

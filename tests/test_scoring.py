@@ -65,3 +65,20 @@ def test_customer_table_ignores_partitioning(spark, small_dir, customers):
     assert len(merged) == len(customers)
     for col in ("segment", "health_score", "predicted_clv", "r_score", "f_score", "m_score"):
         assert (merged[col] == merged[f"{col}_b"]).all(), col
+
+
+def test_flagship_plan_has_no_python_and_no_global_window(spark, small_dir):
+    import contextlib
+    import io
+    import re
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        jobs.customers_from_lines(spark, small_dir).explain("formatted")
+    plan = out.getvalue()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    windows = re.findall(r"\(\d+\) Window\n.*\nArguments: (.*)", plan)
+    assert windows
+    for args in windows:
+        partition = re.search(r"\], \[([^\]]*)\]", args)
+        assert partition and partition.group(1).strip(), args

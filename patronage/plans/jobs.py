@@ -58,14 +58,17 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice lines with a customer; ids typed as bigint when all are whole numbers, else trimmed text."""
     return cleaning.clean_customer_ids(tables.invoice_lines(spark, data_dir))
 
 
 def clean_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice lines whose date parses, with the parsed ``invoice_ts``."""
     return cleaning.clean_timestamps(tables.invoice_lines(spark, data_dir), source="invoice_date")
 
 
 def synthesize_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App payments with a made-up invoice per customer and day (the source has no invoice number)."""
     raw = tables.app_payments(spark, data_dir)
     renamed = raw.withColumnRenamed("user_id", "customer_id")
     kept = renamed.where(F.col("customer_id").isNotNull() & F.col("purchase_date").isNotNull())
@@ -74,26 +77,32 @@ def synthesize_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice lines without cancellation invoices (C or c prefix); sales are not netted off."""
     return cleaning.drop_cancellations(tables.invoice_lines(spark, data_dir), column="invoice")
 
 
 def clean_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice lines with quantities as numbers, 1 where missing or unreadable."""
     return cleaning.clean_quantities(tables.invoice_lines(spark, data_dir))
 
 
 def derive_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice lines with unit price as a number and total = quantity x unit price."""
     return cleaning.derive_amounts(cleaning.clean_quantities(tables.invoice_lines(spark, data_dir)))
 
 
 def keep_positive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of ``derive_amounts`` with positive quantity and total."""
     return cleaning.keep_positive_lines(derive_amounts(spark, data_dir))
 
 
 def fill_default_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App payments with the default country and stock code they lack."""
     return cleaning.fill_default_columns(tables.app_payments(spark, data_dir))
 
 
 def dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw invoice lines over every column."""
     return cleaning.dedupe_lines(tables.invoice_lines(spark, data_dir))
 
 
@@ -104,10 +113,12 @@ def _export_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def conform_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised header and alias target of every column of the three exports."""
     return alias_report(spark, _export_tables(spark, data_dir))
 
 
 def conform_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Substring-rule target of every export column that no alias names."""
     return fuzzy_report(spark, _export_tables(spark, data_dir))
 
 
@@ -124,48 +135,58 @@ def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_table_from_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table over app payments (text ids, invoices made up per customer and day)."""
     return build_customer_table(clean_payment_lines(spark, data_dir))
 
 
 def customer_table_from_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table over till receipts (loyalty card as customer)."""
     return build_customer_table(clean_receipt_lines(spark, data_dir))
 
 
 def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency, spend, purchase dates, items and products per customer."""
     feats = customer_features(clean_invoice_lines(spark, data_dir))
     return feats.select("customer_id", "recency", "frequency", "monetary", "first_purchase",
                         "last_purchase", "num_items", "num_products")
 
 
 def modal_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's most frequent country over their clean lines."""
     return customer_features(clean_invoice_lines(spark, data_dir)).select("customer_id", "country")
 
 
 def purchase_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenure, average order value and days between purchases per customer."""
     return customer_features(clean_invoice_lines(spark, data_dir)).select(
         "customer_id", "tenure", "avg_order_value", "inter_purchase_days")
 
 
 def p_alive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each customer is still active."""
     return add_clv(customer_features(clean_invoice_lines(spark, data_dir))).select(
         "customer_id", "p_alive")
 
 
 def customer_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted 12-month value and profit, and historical value, per customer."""
     return add_clv(customer_features(clean_invoice_lines(spark, data_dir))).select(
         "customer_id", "p_alive", "predicted_clv", "predicted_profit", "historical_value")
 
 
 def health_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health score (0 to 100) per customer."""
     return customers_from_lines(spark, data_dir).select("customer_id", "health_score")
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-count 1-to-5 recency, frequency and spend scores per customer."""
     return customers_from_lines(spark, data_dir).select(
         "customer_id", "r_score", "f_score", "m_score", "rfm_score")
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-based segment per customer."""
     return customers_from_lines(spark, data_dir).select("customer_id", "segment")
 
 
@@ -181,46 +202,56 @@ RFM_SNAPSHOT = dt.datetime(2024, 7, 1)
 
 
 def rfm_at_snapshot(spark: SparkSession, data_dir: str, snapshot=RFM_SNAPSHOT) -> DataFrame:
+    """Recency, frequency, spend and tenure as of ``snapshot``; later lines are kept."""
     feats = customer_features(clean_invoice_lines(spark, data_dir), snapshot)
     return feats.select("customer_id", "recency", "frequency", "monetary", "first_purchase",
                         "last_purchase", "tenure")
 
 
 def customer_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer map coordinates with log-scaled frequency and spend."""
     return segments.customer_map(customers_from_lines(spark, data_dir))
 
 
 # --------------------------------------------------------------- time views
 
 def cohort_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean line with its customer's first-purchase month and the months since."""
     return timeline.cohort_assignment(clean_invoice_lines(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention of the latest seven monthly cohorts over their first seven months."""
     return timeline.cohort_retention(clean_invoice_lines(spark, data_dir))
 
 
 def first_month_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean month-one retention over the cohorts of the retention matrix."""
     return timeline.first_month_retention(cohort_retention(spark, data_dir))
 
 
 def period_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and active customers: last 30 days against the 30 before."""
     return timeline.period_delta(clean_invoice_lines(spark, data_dir))
 
 
 def revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per month (per week for short spans), empty periods as zero."""
     return timeline.revenue_series(clean_invoice_lines(spark, data_dir))
 
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact lines and revenue with approximate distinct customers per month."""
     return timeline.approx_monthly_customers(clean_invoice_lines(spark, data_dir))
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row overview of the clean lines."""
     return quality.dataset_summary(clean_invoice_lines(spark, data_dir))
 
 
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns, missing cells and repeated rows of the raw export."""
     return quality.raw_profile(tables.invoice_lines(spark, data_dir))
 
 
@@ -253,24 +284,29 @@ priority_actions = _seg(campaigns.priority_actions)
 
 
 def segment_means_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment means rescaled per column to 0..1 across segments."""
     return segments.segment_means_scaled(segment_means(spark, data_dir))
 
 
 def segment_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, share, mean CLV and recency for every segment name of the playbook rules."""
     return segments.segment_lookup(customer_table(spark, data_dir),
                                    tables.playbook_rules(spark, data_dir))
 
 
 def marketing_playbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment present: customers, mean CLV and its marketing rule, in playbook order."""
     return campaigns.marketing_playbook(customer_table(spark, data_dir),
                                         tables.playbook_rules(spark, data_dir))
 
 
 def playbook_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per playbook row and marketing channel."""
     return campaigns.playbook_channels(marketing_playbook(spark, data_dir))
 
 
 def campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extra revenue, cost, profit, ROI and retained customers per campaign plan."""
     return campaigns.campaign_roi(customer_table(spark, data_dir),
                                   tables.campaign_plans(spark, data_dir))
 

@@ -16,12 +16,10 @@ from pyspark.sql import types as T
 from patronage.operators import campaigns, explain, isolation, outlier_reports, quality, segments, selection
 from patronage.operators import timeline
 from patronage.operators.scaling import RFM_SCALED, scaled_features
+from patronage.plans.customer_table import build_customer_table
 from patronage.plans.jobs import clean_transactions, customer_table, materialise
 from patronage.sources import tables
 
-LONG_SCHEMA = "section string, item string, metric string, value double, text string"
-
-
 def long_rows(df: DataFrame, section: str, item: str | None = None) -> DataFrame:
     """Melt a small result into (section, item, metric, value, text)."""
     item_col = F.col(item).cast("string") if item else F.lit("all")
@@ -66,7 +64,7 @@ def management_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def advanced_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model comparison, outliers, importance, data quality, k sweep, PCA, cohorts and findings."""
     lines = clean_transactions(spark, data_dir)
-    customers = customer_table(spark, data_dir)
+    customers = materialise(build_customer_table(lines), "customer_table")
     features = materialise(scaled_features(customers, keep=("segment",)), "scaled_features")
     comparison = selection.model_comparison(features)
     flags = isolation.outlier_flags(features, "customer_id", RFM_SCALED)

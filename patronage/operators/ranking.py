@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows per bucket the ranking aims for; buckets grow in number with the data.
-TARGET_BUCKET_ROWS = 200_000
+TARGET_BUCKET_ROWS = 1_000_000
 SAMPLE_PER_BUCKET = 200
 SKETCH_ACCURACY = 20_000
 _SEED = 7

@@ -214,15 +214,18 @@ def customer_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------- time views
+# Views that read the clean lines more than once (a global bound, then the
+# grouped pass) read the written clean-line table, so the cleaning and its
+# de-duplication shuffle run once.
 
 def cohort_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean line with its customer's first-purchase month and the months since."""
-    return timeline.cohort_assignment(clean_invoice_lines(spark, data_dir))
+    return timeline.cohort_assignment(clean_transactions(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention of the latest seven monthly cohorts over their first seven months."""
-    return timeline.cohort_retention(clean_invoice_lines(spark, data_dir))
+    return timeline.cohort_retention(clean_transactions(spark, data_dir))
 
 
 def first_month_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,12 +235,12 @@ def first_month_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and active customers: last 30 days against the 30 before."""
-    return timeline.period_delta(clean_invoice_lines(spark, data_dir))
+    return timeline.period_delta(clean_transactions(spark, data_dir))
 
 
 def revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month (per week for short spans), empty periods as zero."""
-    return timeline.revenue_series(clean_invoice_lines(spark, data_dir))
+    return timeline.revenue_series(clean_transactions(spark, data_dir))
 
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:

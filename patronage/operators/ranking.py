@@ -87,7 +87,8 @@ def rank_columns(df: DataFrame, measures: Sequence[str], key: str, n: int | None
         bucket = F.when(F.col("_m") == m, expr) if bucket is None else bucket.when(F.col("_m") == m, expr)
     long = long.withColumn("_b", bucket)
 
-    counts = long.groupBy("_m", "_b").count().collect()
+    # One bucket per measure needs no offsets; otherwise count the rows of each bucket.
+    counts = long.groupBy("_m", "_b").count().collect() if bounds else []
     offset_of: dict[tuple, int] = {}
     size_of: dict[tuple, int] = {}
     for m in measures:
@@ -100,6 +101,7 @@ def rank_columns(df: DataFrame, measures: Sequence[str], key: str, n: int | None
     for (m, b), off in offset_of.items():
         cond = (F.col("_m") == m) & (F.col("_b") == b)
         offset = F.when(cond, F.lit(off)) if offset is None else offset.when(cond, F.lit(off))
+    offset = F.lit(0) if offset is None else offset.otherwise(F.lit(0))
 
     # Values split across buckets end their lowest bucket and fill any bucket in between, so
     # their global first and last rows follow from the bucket sizes and their own counts.

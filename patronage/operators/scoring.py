@@ -63,9 +63,12 @@ def segment_expr(r: Column, f: Column, m: Column, frequency: Column) -> Column:
             .otherwise("Hibernating"))
 
 
-def score_customers(customers: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
-    """Add health_score, r/f/m scores, rfm_score and segment to a customer frame with p_alive."""
-    n_rows = customers.count()
+def score_customers(customers: DataFrame, bins: int = DEFAULT_BINS, n: int | None = None) -> DataFrame:
+    """Add health_score, r/f/m scores, rfm_score and segment to a customer frame with p_alive.
+
+    ``n``, the number of customers when the caller already knows it, saves a pass.
+    """
+    n_rows = customers.count() if n is None else n
     ranked = add_rank_columns(customers, n=n_rows)
     n = F.lit(n_rows)
     p_alive = F.col("p_alive") if "p_alive" in customers.columns else None

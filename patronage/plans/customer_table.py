@@ -1,14 +1,17 @@
 """The customer table: clean lines -> one scored, segmented row per customer.
 
 Plan: scan -> project/filter -> whole-row de-duplication shuffle ->
-per-customer aggregate (map-side combined) -> checkpoint -> scalar
-subqueries (snapshot, highest frequency) -> one bucketed ranking pass for
-recency, frequency and spend -> CASE for the segment.
+per-customer aggregate (map-side combined) -> checkpoint -> one small
+aggregate (customers, highest frequency, latest purchase) -> one bucketed
+ranking pass for recency, frequency and spend -> CASE for the segment.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patronage.operators.customers import (
     DEFAULT_HORIZON_MONTHS, DEFAULT_MARGIN, add_clv, purchase_aggregates, purchase_cadence, rfm_base,
@@ -26,16 +29,31 @@ CUSTOMER_COLUMNS = (
 
 def customer_features(clean_lines: DataFrame, snapshot=None) -> DataFrame:
     """RFM base and cadence per customer, checkpointed (the aggregate is reused many times)."""
+    return _features_and_totals(clean_lines, snapshot)[0]
+
+
+def _features_and_totals(clean_lines: DataFrame, snapshot=None):
+    """Features plus (customers, highest frequency), from one pass over the checkpointed aggregate."""
     ensure_checkpoint_dir(clean_lines.sparkSession)
     agg = purchase_aggregates(clean_lines).checkpoint(eager=True)
-    return purchase_cadence(rfm_base(clean_lines, snapshot, aggregates=agg))
+    totals = agg.agg(F.count(F.lit(1)).alias("n"), F.max("frequency").alias("max_frequency"),
+                     F.max("last_purchase").alias("latest")).first()
+    if snapshot is None and totals["latest"] is not None:
+        snapshot = totals["latest"] + dt.timedelta(days=1)
+    features = purchase_cadence(rfm_base(clean_lines, snapshot, aggregates=agg))
+    return features, totals["n"], totals["max_frequency"]
 
 
 def build_customer_table(clean_lines: DataFrame, snapshot=None, margin: float = DEFAULT_MARGIN,
                          horizon_months: int = DEFAULT_HORIZON_MONTHS,
                          bins: int = DEFAULT_BINS) -> DataFrame:
-    """Clean transaction lines -> the scored, segmented customer table."""
-    features = customer_features(clean_lines, snapshot)
-    valued = add_clv(features, margin, horizon_months)
-    scored = score_customers(valued, bins)
+    """Clean transaction lines -> the scored, segmented customer table.
+
+    The customer count, highest frequency and latest purchase come from one
+    small aggregate over the written per-customer table and enter the plan
+    as constants.
+    """
+    features, n, max_frequency = _features_and_totals(clean_lines, snapshot)
+    valued = add_clv(features, margin, horizon_months, max_frequency=max_frequency)
+    scored = score_customers(valued, bins, n=n)
     return scored.select(*CUSTOMER_COLUMNS)

@@ -52,10 +52,12 @@ def sampled_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def davies_bouldin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Davies-Bouldin index of the rule segments on scaled R, F, M (lower is better)."""
     return cm.davies_bouldin(_segment_points(spark, data_dir), "segment", RFM_SCALED)
 
 
 def calinski_harabasz(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calinski-Harabasz index of the rule segments on scaled R, F, M (higher is better)."""
     return cm.calinski_harabasz(_segment_points(spark, data_dir), "segment", RFM_SCALED)
 
 
@@ -106,26 +108,31 @@ def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_customers(spark: SparkSession, data_dir: str, method: str = "gmm") -> DataFrame:
+    """Cluster label per customer by ``method`` (mixture by default) with its silhouette."""
     _, features = customer_features(spark, data_dir)
     return selection.cluster_customers(features, method)
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means, mixture and density clustering scored by sampled silhouette, Davies-Bouldin and Calinski-Harabasz."""
     _, features = customer_features(spark, data_dir)
     return selection.model_comparison(features)
 
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster count and full silhouette of mixture, k-means and density clustering."""
     _, features = customer_features(spark, data_dir)
     return selection.baseline_comparison(features)
 
 
 def silhouette_over_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampled silhouette of k-means for k = 2..10 (four restarts each) and the best k."""
     _, features = customer_features(spark, data_dir)
     return selection.silhouette_over_k(features)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-forest importance of R, F, M, CLV and health for the segment, scaled to the largest."""
     return explain.feature_importance(customer_table(spark, data_dir))
 
 

@@ -6,7 +6,7 @@ builds the reports, cohort views, campaign economics and clustering
 analyses that marketing and management teams read from that table.
 
 Every operator takes and returns Spark DataFrames. The heavy lifting runs
-as Spark SQL plans (scans, shuffles, aggregates, range partitioning) or as
+as Spark SQL plans (scans, shuffles, aggregates, partitioned windows) or as
 MLlib estimators; Python only runs inside tasks where an algorithm has no
 Spark SQL form.
 """

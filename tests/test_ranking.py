@@ -48,3 +48,12 @@ def test_exact_quantiles_match_numpy(spark, n):
     row = exact_quantiles(df, "v", "id", {"q1": 0.25, "med": 0.5, "q3": 0.75, "p95": 0.95}).first()
     for name, p in {"q1": 0.25, "med": 0.5, "q3": 0.75, "p95": 0.95}.items():
         assert row[name] == pytest.approx(float(np.percentile(values, 100 * p)))
+
+
+def test_exact_quantiles_with_heavy_ties(spark):
+    rng = np.random.default_rng(11)
+    values = np.concatenate([np.ones(700), rng.integers(2, 30, 1300)]).astype(float)
+    df, _ = _frame(spark, values)
+    row = exact_quantiles(df, "v", "id", {"q1": 0.25, "med": 0.5, "q3": 0.75}).first()
+    for name, p in {"q1": 0.25, "med": 0.5, "q3": 0.75}.items():
+        assert row[name] == pytest.approx(float(np.percentile(values, 100 * p)))

@@ -73,3 +73,13 @@ def test_segment_lookup_and_risk_pool(customers, rules):
     summary = segments.executive_summary(customers).first()
     assert summary["top_segment"] == "Champions"
     assert summary["top_share_pct"] == pytest.approx(100 * 150 / 195)
+
+
+def test_segment_insight_sentences_state_the_rounded_figures(customers):
+    rows = {r["segment"]: r for r in segments.segment_insights(customers).collect()}
+    champions = rows["Champions"]
+    assert champions["customers"] == 2 and champions["customer_pct"] == pytest.approx(40.0)
+    assert champions["clv_share_pct"] == pytest.approx(100 * 150 / 195)
+    sentence = champions["sentence"]
+    assert sentence.startswith("Champions") and "2 customers" in sentence
+    assert "40%" in sentence and "75" in sentence and "77%" in sentence

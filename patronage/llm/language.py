@@ -25,53 +25,60 @@ SAMPLE_CHARACTERS = 1_000
 _UNITS = 8
 _TRAIN_WINDOW = 32
 _WINDOW = 96
-_WINDOWS_AT_ONCE = 2_048
+_WINDOWS_AT_ONCE = 1_024
 _STEPS = 250
 _BATCH = 192
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+def _sigmoid(x: np.ndarray) -> None:
+    """Logistic function, in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
 
 
 @dataclass
 class Direction:
-    """Gated recurrent layer: a row of inputs per byte, and recurrent weights (update, reset, candidate)."""
+    """Gated recurrent layer: a column of inputs per byte, and recurrent weights (update, reset, candidate)."""
 
     inputs: np.ndarray
     recurrent: np.ndarray
 
     def run(self, data: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """States [time, window, unit] for bytes [time, window]."""
+        """States [time, unit, window] for bytes [time, window]."""
         n = _UNITS
-        state = np.zeros((data.shape[1], n), np.float32)
-        states = np.empty((*data.shape, n), np.float32)
+        state = np.zeros((n, data.shape[1]), np.float32)
+        states = np.empty((len(data), *state.shape), np.float32)
         for t, octets in enumerate(data):
-            x, h = self.inputs[octets], state @ self.recurrent
-            gates = _sigmoid(x[:, :2 * n] + h[:, :2 * n])
-            update, reset = gates[:, :n], gates[:, n:]
-            candidate = np.tanh(x[:, 2 * n:] + reset * h[:, 2 * n:])
+            x, h = self.inputs.take(octets, axis=1), self.recurrent @ state
+            gates = x[:2 * n] + h[:2 * n]
+            _sigmoid(gates)
+            update, reset = gates[:n], gates[n:]
+            candidate = reset * h[2 * n:]
+            candidate += x[2 * n:]
+            np.tanh(candidate, out=candidate)
             if trace is not None:
-                trace.append((octets, state, update, reset, candidate, h[:, 2 * n:]))
-            state = candidate + update * (state - candidate)
-            states[t] = state
+                trace.append((state, update, reset, candidate, h[2 * n:]))
+            state = np.subtract(state, candidate, out=states[t])
+            state *= update
+            state += candidate
         return states
 
-    def gradients(self, trace: list, upstream: np.ndarray) -> list[np.ndarray]:
+    def gradients(self, data: np.ndarray, trace: list, upstream: np.ndarray) -> list[np.ndarray]:
         """Gradients of inputs and recurrent weights, going back through time."""
-        n, back = _UNITS, 0.0
-        inputs, recurrent = np.zeros_like(self.inputs), np.zeros_like(self.recurrent)
-        for (octets, before, update, reset, candidate, h), up in zip(reversed(trace), upstream[::-1]):
+        back, by_step, recurrent = 0.0, [], np.zeros_like(self.recurrent)
+        for (before, update, reset, candidate, h), up in zip(reversed(trace), upstream[::-1]):
             d = up + back
             d_candidate = d * (1 - update) * (1 - candidate ** 2)
             d_update = d * (before - candidate) * update * (1 - update)
             d_reset = d_candidate * h * reset * (1 - reset)
-            d_x = np.concatenate([d_update, d_reset, d_candidate], axis=1)
-            d_h = np.concatenate([d_update, d_reset, d_candidate * reset], axis=1)
-            np.add.at(inputs, octets, d_x)
-            recurrent += before.T @ d_h
-            back = d * update + d_h @ self.recurrent.T
-        return [inputs, recurrent]
+            d_h = np.concatenate([d_update, d_reset, d_candidate * reset])
+            by_step.append(np.concatenate([d_update, d_reset, d_candidate]))
+            recurrent += d_h @ before.T
+            back = d * update + self.recurrent.T @ d_h
+        octets, d_x = data[::-1].ravel(), np.concatenate(by_step, axis=1)
+        return [np.stack([np.bincount(octets, row, 256) for row in d_x]).astype(np.float32), recurrent]
 
 
 @dataclass
@@ -85,11 +92,13 @@ class LanguageModel:
     bias: np.ndarray
 
     def byte_probabilities(self, data: np.ndarray) -> np.ndarray:
-        """Language probabilities [time, window, language] of every byte."""
-        ahead = self.forward.run(data)
-        behind = self.backward.run(data[::-1])[::-1]
-        scores = np.exp(ahead @ self.output[:_UNITS] + behind @ self.output[_UNITS:] + self.bias)
-        return scores / scores.sum(axis=2, keepdims=True)
+        """Language probabilities [time, language, window] of every byte."""
+        scores = self.output[:, :_UNITS] @ self.forward.run(data)
+        scores += (self.output[:, _UNITS:] @ self.backward.run(data[::-1]))[::-1]
+        scores += self.bias
+        np.exp(scores, out=scores)
+        scores /= scores.sum(axis=1, keepdims=True)
+        return scores
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         """Mean probabilities over all bytes of each text; empty texts have zeros."""
@@ -100,8 +109,8 @@ class LanguageModel:
             lengths = np.array([len(r) for r in rows])
             data = np.frombuffer(b"".join(r.ljust(_WINDOW, b" ") for r in rows), np.uint8).reshape(-1, _WINDOW).T
             found = self.byte_probabilities(data)
-            found *= (np.arange(_WINDOW)[:, None] < lengths)[:, :, None]
-            np.add.at(sums, owners, found.sum(axis=0))
+            found *= (np.arange(_WINDOW)[:, None] < lengths)[:, None]
+            np.add.at(sums, owners, found.sum(axis=0).T)
             rows.clear()
             owners.clear()
 
@@ -122,8 +131,8 @@ def train(texts: list[bytes], labels: list[str]) -> LanguageModel:
     target = np.array([languages.index(label) for label in labels])
     by_language = [np.flatnonzero(target == k) for k in range(len(languages))]
     new = lambda *shape: random.normal(0, 0.3, shape).astype(np.float32)
-    weights = [new(256, 3 * _UNITS), new(_UNITS, 3 * _UNITS), new(256, 3 * _UNITS), new(_UNITS, 3 * _UNITS),
-               new(2 * _UNITS, len(languages)), np.zeros(len(languages), np.float32)]
+    weights = [new(3 * _UNITS, 256), new(3 * _UNITS, _UNITS), new(3 * _UNITS, 256), new(3 * _UNITS, _UNITS),
+               new(len(languages), 2 * _UNITS), np.zeros((len(languages), 1), np.float32)]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     model = LanguageModel(languages, Direction(*weights[:2]), Direction(*weights[2:4]), *weights[4:])
     for step in range(1, _STEPS + 1):
@@ -135,15 +144,15 @@ def train(texts: list[bytes], labels: list[str]) -> LanguageModel:
         ahead_trace, behind_trace = [], []
         ahead = model.forward.run(data, ahead_trace)
         behind = model.backward.run(data[::-1], behind_trace)[::-1]
-        both = np.concatenate([ahead, behind], axis=2)
-        scores = np.exp(both @ model.output + model.bias)
-        error = scores / scores.sum(axis=2, keepdims=True)
-        error[:, np.arange(_BATCH), kinds] -= 1
+        both = np.concatenate([ahead, behind], axis=1)
+        scores = np.exp(model.output @ both + model.bias)
+        error = scores / scores.sum(axis=1, keepdims=True)
+        error[:, kinds, np.arange(_BATCH)] -= 1
         error /= data.size
-        back = error @ model.output.T
-        gradients = [*model.forward.gradients(ahead_trace, back[:, :, :_UNITS]),
-                     *model.backward.gradients(behind_trace, back[::-1, :, _UNITS:]),
-                     np.tensordot(both, error, ([0, 1], [0, 1])), error.sum(axis=(0, 1))]
+        back = model.output.T @ error
+        gradients = [*model.forward.gradients(data, ahead_trace, back[:, :_UNITS]),
+                     *model.backward.gradients(data[::-1], behind_trace, back[::-1, _UNITS:]),
+                     (error @ both.transpose(0, 2, 1)).sum(axis=0), error.sum(axis=(0, 2))[:, None]]
         for w, g, m, v in zip(weights, gradients, first, second):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)

@@ -37,14 +37,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from patronage.llm.common import text_function
+from patronage.llm.common import REMEMBERED_WORDS, text_function
 
 # What the vocabulary's normaliser folds to one space.
 _SPACES = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
 # Characters that str.split() takes for white space and the normaliser does not.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 _BEYOND_LATIN = "\u0250"
-_REMEMBERED_WORDS = 500_000
 _REMEMBERED_LENGTH = 40
 _NO_MERGE = 1 << 62
 _ID = (1 << 32) - 1
@@ -68,7 +67,7 @@ class _Words(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = self.encode(word)
-        if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
+        if len(self) < REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
             self[word] = ids
         return ids
 
@@ -245,6 +244,19 @@ def decode(df: DataFrame, definition: str, ids: str = "ids", text: str = "decode
     return df.withColumn(text, text_function(batch, "string")(F.col(ids)))
 
 
+def round_trip(df: DataFrame, definition: str, text: str = "text", to: str = "tokens") -> DataFrame:
+    """``df`` with a struct (ids, decoded): the packed ids of ``text`` and what they decode to, in one pass."""
+    shared = _share(df.sparkSession, definition)
+
+    def batch(texts: pa.Array) -> pa.Array:
+        coder = _transducer(shared)
+        ids = [coder.encode(t.as_py()) for t in texts]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.string())],
+                                          names=["ids", "decoded"])
+
+    return df.withColumn(to, text_function(batch, "ids binary, decoded string", rows=32)(F.col(text).cast("string")))
+
+
 def unpack_ids(df: DataFrame, ids: str = "ids", to: str = "token_ids") -> DataFrame:
     """``df`` with packed ``ids`` as an array of integers."""
 

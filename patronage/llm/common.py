@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,9 @@ from patronage.session import ensure_checkpoint_dir
 # A word is a run of anything but the six ASCII white-space characters.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# Words whose result a Python worker remembers, at most; later ones are worked out each time.
+REMEMBERED_WORDS = 150_000
+
 # Tables up to this many rows (keys and a few numbers each) are broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 200_000
 
@@ -34,6 +37,16 @@ def join_measured(rows: DataFrame, table: DataFrame, on: Column, how: str = "lef
     return rows.join(F.broadcast(table) if small else table, on, how)
 
 
-def text_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
-    """An Arrow-batched column function that Spark evaluates once per row, never duplicated by the optimizer."""
-    return arrow_udf(function, returns).asNondeterministic()
+def text_function(function: Callable[[pa.Array], pa.Array], returns: str, rows: int = 256) -> Callable[..., Column]:
+    """A column function over Arrow arrays that Spark evaluates once per row, never duplicated by the optimizer.
+
+    ``function`` gets ``rows`` values at a time, so that only their results are
+    held beside the batch that Spark sends, however long the texts are.
+    """
+
+    def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), rows):
+                yield function(batch.slice(start, rows))
+
+    return arrow_udf(by_slices, returns).asNondeterministic()

@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Loops and repeated edges are allowed; an empty edge table gives no rows.
     """
-    edges = edges.where("u <> v").select("u", "v").distinct()
+    edges = saved(edges.where("u <> v").select("u", "v").distinct())
     before = None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))

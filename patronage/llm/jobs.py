@@ -54,7 +54,7 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(documents: DataFrame, definition: str) -> DataFrame:
     """Ids of every document, with digests of the ids and of the text they decode to."""
-    rows = bpe.decode(bpe.encode(documents.select("doc_id", "text"), definition).drop("text"), definition)
+    rows = bpe.round_trip(documents.select("doc_id", "text"), definition).select("doc_id", "tokens.*")
     return rows.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "ids")
 

@@ -170,7 +170,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
         return pd.DataFrame({"u": np.concatenate([np.empty(0, np.int64), *found]),
                              "v": np.repeat(np.array([g.min() for g in found], np.int64), [len(g) for g in found])})
 
-    shards = prints.select("fingerprint", F.explode(text_function(deal, "array<int>")("fingerprint")).alias("shard"))
+    shards = prints.select("fingerprint", F.explode(text_function(deal, "array<int>", rows=1 << 16)("fingerprint")).alias("shard"))
     return shards.groupBy("shard").applyInPandas(link, "u bigint, v bigint")
 
 

@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.bpe import byte_alphabet
-from patronage.llm.common import text_function
+from patronage.llm.common import REMEMBERED_WORDS, text_function
 
-_REMEMBERED_WORDS = 300_000
 _REMEMBERED_LENGTH = 40
 WORD_START = b" "
 
@@ -45,7 +44,7 @@ class _Counts(dict):
 
     def __missing__(self, word: bytes) -> int:
         n = self.count(word)
-        if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
+        if len(self) < REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
             self[word] = n
         return n
 

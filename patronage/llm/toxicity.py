@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.common import saved, text_function
+from patronage.llm.common import REMEMBERED_WORDS, saved, text_function
 
 # Labelled documents used for training, and terms kept, at most.
 SAMPLE_SIZE = 10_000
@@ -30,7 +30,6 @@ _FACTORS = 4
 _EPOCHS = 60
 _BATCH = 64
 _PREFIX = 5
-_REMEMBERED_WORDS = 500_000
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -49,7 +48,7 @@ class _Known(dict):
 
     def __missing__(self, chunk: str) -> tuple[int, ...]:
         found = tuple(n for t in terms(chunk) if (n := self.numbers.get(t)) is not None)
-        if len(self) < _REMEMBERED_WORDS:
+        if len(self) < REMEMBERED_WORDS:
             self[chunk] = found
         return found
 

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators.cleaning import clean_lines_unchecked
+from patronage.operators.cleaning import clean_lines_unchecked, require_numeric_ids
 from patronage.sources.tables import LINEAGE_COLUMNS
 from patronage.streaming.line_store import LINE_COLUMNS, LineStore, month_key, path_exists
 
@@ -50,6 +50,8 @@ class IncrementalLoad:
             return 0
         names = [f for f, _ in todo]
         batch = raw.where(F.col("source_file").isin(names))
+        if self.id_type == "bigint":
+            require_numeric_ids(batch)
         clean = clean_lines_unchecked(batch, drop_columns=LINEAGE_COLUMNS, id_type=self.id_type)
         self.store.merge(clean)
         run_id = self.loaded_files().select(F.coalesce(F.max("run"), F.lit(0))).first()[0] + 1

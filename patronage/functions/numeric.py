@@ -33,13 +33,23 @@ def finite_or_null(col: Column | str) -> Column:
     return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None)).otherwise(c)
 
 
+# Decimal digits with an optional sign, dot and exponent. A plain cast would also read '5f' and '0x1p3'.
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def parse_number(col: Column | str) -> Column:
     """Text (or any type) to a finite double; unreadable values become NULL.
 
-    '1,25' and 'abc' are unreadable; 'NaN' reads but is not finite.
+    '1,25', '5f', 'abc' and 'NaN' are unreadable.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return finite_or_null(c.try_cast("double"))
+    return finite_or_null(F.when(F.rlike(c.cast("string"), F.lit(_NUMBER)), c.try_cast("double")))
+
+
+def strip_space(col: Column | str) -> Column:
+    """Text without white space (tabs and line ends included) around it."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(c.cast("string"), r"^\s+|\s+$", "")
 
 
 def exact_sum(col: Column | str, scale: int = MONEY_SCALE) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.numeric import exact_sum, round_half_even
+from patronage.functions.numeric import exact_sum, round_half_even, strip_space
 from patronage.operators.scoring import RISK_SEGMENTS
 
 # The three standing campaigns, in priority order.
@@ -56,7 +56,7 @@ def playbook_channels(playbook: DataFrame) -> DataFrame:
         F.posexplode(F.split(F.col("channels"), ",")).alias("_pos", "_ch")).select(
         "segment", "position", "strategy",
         (F.col("_pos") + 1).cast("int").alias("channel_position"),
-        F.trim(F.col("_ch")).alias("channel"))
+        strip_space("_ch").alias("channel"))
 
 
 def priority_actions(customers: DataFrame) -> DataFrame:

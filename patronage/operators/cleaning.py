@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronage.functions.headers import CANONICAL
-from patronage.functions.numeric import finite_or_null, parse_number
+from patronage.functions.numeric import finite_or_null, parse_number, strip_space
 from patronage.operators.conform import conform_columns
 
 # Date-time layouts tried in order when invoice dates arrive as text.
-DEFAULT_TIMESTAMP_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd")
+DEFAULT_TIMESTAMP_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd",
+                             "M/d/yyyy H:mm", "M/d/yyyy H:mm:ss", "M/d/yyyy")
 
 # Ids read as numbers go through a wide decimal so '17.0' and ' 17 ' both become 17.
 _ID_DECIMAL = T.DecimalType(38, 6)
@@ -52,7 +53,7 @@ def validate_columns(df: DataFrame) -> None:
 
 
 def _numeric_id(c: Column) -> Column:
-    return F.trim(c.cast("string")).try_cast(_ID_DECIMAL)
+    return strip_space(c).try_cast(_ID_DECIMAL)
 
 
 def _is_integral_id(c: Column) -> Column:
@@ -75,6 +76,13 @@ def customer_ids_are_numeric(df: DataFrame, column: str = "customer_id") -> bool
     return bool(ok)
 
 
+def require_numeric_ids(df: DataFrame, column: str = "customer_id") -> None:
+    """Raise TransactionError, naming an example, if a customer id is not a whole number."""
+    bad = df.where(F.col(column).isNotNull() & ~F.coalesce(_is_integral_id(F.col(column)), F.lit(False))).select(column).first()
+    if bad:
+        raise TransactionError(f"customer id {bad[0]!r} is not a whole number; use id_type='string' for text ids")
+
+
 def clean_customer_ids(df: DataFrame, column: str = "customer_id",
                        id_type: str | None = None) -> DataFrame:
     """Drop lines without a customer; type the id as bigint if all are numeric, else trimmed text.
@@ -90,7 +98,7 @@ def clean_customer_ids(df: DataFrame, column: str = "customer_id",
         typed = c.cast("bigint") if isinstance(df.schema[column].dataType, T.IntegralType) \
             else _numeric_id(c).cast("bigint")
     else:
-        typed = F.trim(c.cast("string"))
+        typed = strip_space(c)
     return kept.withColumn(column, typed)
 
 
@@ -102,9 +110,10 @@ def parse_timestamp(c: Column, dtype: T.DataType,
     if isinstance(dtype, (T.TimestampType, T.DateType)):
         return c.cast("timestamp_ntz")
     text = c.cast("string")
-    # Parsed in the session time zone and read back as wall-clock time; the
-    # library's sessions run in UTC, where that round trip is exact.
-    parsed = [F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz") for fmt in formats]
+    # The first call only tells whether the layout fits; the second reads wall-clock time, so
+    # hours that the session's time zone skips in spring stay as written.
+    parsed = [F.when(F.try_to_timestamp(text, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(text, F.lit(fmt)))
+              for fmt in formats]
     return parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
 
 

@@ -28,7 +28,7 @@ BASE_COLUMNS = ("customer_id", "recency", "frequency", "monetary", "first_purcha
 def purchase_aggregates(lines: DataFrame) -> DataFrame:
     """One row per customer: frequency, monetary, first/last purchase, items, products, country.
 
-    ``frequency`` counts distinct invoices, ``num_products`` distinct
+    ``frequency`` counts distinct invoices (all lines without a number are one), ``num_products`` distinct
     non-null stock codes; ``country`` is the most frequent non-null country
     over the customer's lines (ties to the smallest value, else 'Unknown').
     """
@@ -37,7 +37,7 @@ def purchase_aggregates(lines: DataFrame) -> DataFrame:
     country = (F.coalesce(F.mode("country", True), F.lit("Unknown")) if "country" in lines.columns
                else F.lit("Unknown"))
     return lines.groupBy("customer_id").agg(
-        F.countDistinct("invoice_no").alias("frequency"),
+        F.countDistinct(F.coalesce("invoice_no", F.lit(""))).alias("frequency"),
         exact_sum("total_price").alias("monetary"),
         F.min("invoice_ts").alias("first_purchase"),
         F.max("invoice_ts").alias("last_purchase"),

@@ -24,12 +24,16 @@ from patronage.sources import sinks, tables
 from patronage.sources.tables import LINEAGE_COLUMNS
 
 
+# The one date layout of the invoice-line export.
+INVOICE_TIMES = ("yyyy-MM-dd HH:mm:ss",)
+
+
 # ---------------------------------------------------------------- clean lines
 
 def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines of the invoice-line export (lazy; not written)."""
     raw = tables.invoice_lines(spark, data_dir)
-    return cleaning.clean_transactions(raw, drop_columns=LINEAGE_COLUMNS)
+    return cleaning.clean_transactions(raw, drop_columns=LINEAGE_COLUMNS, timestamp_formats=INVOICE_TIMES)
 
 
 def clean_payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +68,7 @@ def clean_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice lines whose date parses, with the parsed ``invoice_ts``."""
-    return cleaning.clean_timestamps(tables.invoice_lines(spark, data_dir), source="invoice_date")
+    return cleaning.clean_timestamps(tables.invoice_lines(spark, data_dir), source="invoice_date", formats=INVOICE_TIMES)
 
 
 def synthesize_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

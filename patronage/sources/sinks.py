@@ -17,6 +17,7 @@ RFM_EXPORT_COLUMNS = ("customer_id", "recency", "frequency", "monetary", "predic
                       "health_score", "segment")
 
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                 "timestampNTZFormat": TIMESTAMP_FORMAT, "timestampFormat": TIMESTAMP_FORMAT}
 
 

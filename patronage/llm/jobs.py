@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm import bpe, language, mixing, quality, secrets, simhash, token_counts, topk, toxicity, warc
+from patronage.llm.common import join_measured
 from patronage.session import work_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -85,8 +86,9 @@ def vector_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, from a model that never sees the held-out third of the labels."""
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = table(spark, data_dir, "labels").where(fold("doc_id", 3) != 1).select("doc_id", "toxic")
-    scored = toxicity.score_toxicity(documents, toxicity.fit(documents.join(labels, "doc_id"))).drop("text")
+    labels = table(spark, data_dir, "labels").where(fold("doc_id", 3) != 1).select(F.col("doc_id").alias("_id"), "toxic")
+    labelled = join_measured(documents, toxicity.sample_labels(labels, "_id"), F.col("doc_id") == F.col("_id"), "inner")
+    scored = toxicity.score_toxicity(documents, toxicity.fit(labelled)).drop("text")
     return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score",
                          (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
 

@@ -120,6 +120,17 @@ def train(rows: list[list[int]], labels: np.ndarray, n_terms: int) -> tuple[floa
     return float(weights[-1]), weights[:-1], vectors[:-1]
 
 
+def sample_labels(labels: DataFrame, id_column: str = "doc_id", label: str = "toxic") -> DataFrame:
+    """At most about ``SAMPLE_SIZE`` rows of ``labels``, half of each label, chosen by the hash of their id.
+
+    Choosing before texts are joined keeps the documents where they are.
+    """
+    known = labels.where(F.col(label).isNotNull()).withColumn("_toxic", F.col(label) > 0)
+    sizes = dict(known.groupBy("_toxic").count().collect())
+    share = F.when(F.col("_toxic"), SAMPLE_SIZE / 2 / max(sizes.get(True, 1), 1)).otherwise(SAMPLE_SIZE / 2 / max(sizes.get(False, 1), 1))
+    return saved(known.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 20)) < share * (1 << 20)).drop("_toxic"))
+
+
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> FactorizationMachine:
     """Fit on labelled documents: all of them, or at most about ``SAMPLE_SIZE``, half of each label, chosen by hash.
 

@@ -10,6 +10,7 @@ large share of the lines.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -232,6 +233,15 @@ def clean_lines_unchecked(df: DataFrame, mapping: dict[str, str] | None = None,
     return canonical_order(out)
 
 
+def combine_exports(exports: Sequence[DataFrame]) -> DataFrame:
+    """Clean lines of several exports as one table, on the canonical columns; lines equal on all of them appear once."""
+    ids = {df.schema["customer_id"].dataType.simpleString() for df in exports}
+    if len(ids) > 1:
+        raise TransactionError("some exports name customers by number and others by text")
+    columns = [c for c in CANONICAL if all(c in df.columns for df in exports)]
+    return dedupe_lines(reduce(DataFrame.unionByName, [df.select(*columns) for df in exports]))
+
+
 def clean_transactions(df: DataFrame, mapping: dict[str, str] | None = None,
                        drop_columns: Sequence[str] = (), id_type: str | None = None,
                        timestamp_formats: Sequence[str] = DEFAULT_TIMESTAMP_FORMATS,

@@ -37,7 +37,7 @@ def purchase_aggregates(lines: DataFrame) -> DataFrame:
     country = (F.coalesce(F.mode("country", True), F.lit("Unknown")) if "country" in lines.columns
                else F.lit("Unknown"))
     return lines.groupBy("customer_id").agg(
-        F.countDistinct(F.coalesce("invoice_no", F.lit(""))).alias("frequency"),
+        (F.countDistinct("invoice_no") + F.max(F.col("invoice_no").isNull().cast("int"))).alias("frequency"),
         exact_sum("total_price").alias("monetary"),
         F.min("invoice_ts").alias("first_purchase"),
         F.max("invoice_ts").alias("last_purchase"),

@@ -1,25 +1,21 @@
 """Global ranks and exact quantiles without a single-partition window or a full sort.
 
 Ranks (``rank_columns``). ``Window.orderBy(x)`` with no partition key moves
-every row into one task. Instead, each measure's rows are cut into buckets
-of consecutive (value, key) order by boundaries taken from a seeded hash
-sample; a row's bucket is a plain expression over those literal
-boundaries, so it is the same on every recomputation and nothing has to be
-checkpointed. One window partitioned by (measure, bucket) numbers the rows;
-per-bucket counts (one row per bucket) turn local numbers into global row
-numbers. The key breaks ties, so a value held by a third of all rows is
-still spread over many buckets.
-
-Ties share the average of their row numbers. A value can only span buckets
-if it equals a boundary value; the first and last row numbers of those few
-values are gathered in one small aggregate and the rest come from a window
-inside each bucket.
+every row into one task. Instead, rows are range-partitioned by (measure,
+value, key) and written once, so that each keeps its partition. A window
+inside each partition numbers the rows; a table with one row per partition
+holds how many rows come before it. The key breaks ties, so a value held by a
+third of all rows is still spread over many partitions.
+
+Ties share the average of their row numbers. A value can only reach into
+another partition if it is the first or last of its own; the row numbers of
+those few values follow from counts and are joined as a second small table.
 
 Quantiles (``quantile_values``). A mergeable sketch (``percentile_approx``)
-brackets each wanted order statistic; a second pass counts the rows below the
-bracket and gathers the distinct values inside it with their counts
-(bounded by the sketch's rank error, not by the data). The exact order
-statistics are read off on the driver, with linear interpolation.
+brackets each wanted order statistic. Rows are then counted in about a thousand
+sub-ranges of the bracket, and in sub-ranges of the one that holds the wanted
+rank, until that holds a single value. The driver gets a thousand rows a pass,
+whatever the number of rows.
 """
 
 from __future__ import annotations
@@ -27,160 +23,102 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per bucket the ranking aims for; buckets grow in number with the data.
+from patronage.functions.numeric import finite_or_null
+from patronage.session import ensure_checkpoint_dir
+
+# Rows per partition the ranking aims for; partitions grow in number with the data.
 TARGET_BUCKET_ROWS = 1_000_000
-SAMPLE_PER_BUCKET = 200
 SKETCH_ACCURACY = 20_000
-_SEED = 7
-
-
-def _before(v: Column, k: Column, bound: tuple) -> Column:
-    bv, bk = bound
-    return (v < F.lit(bv)) | ((v == F.lit(bv)) & (k < F.lit(bk)))
-
-
-def _bucket_expr(v: Column, k: Column, bounds: list[tuple]) -> Column:
-    expr = None
-    for i, b in enumerate(bounds):
-        cond = _before(v, k, b)
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return F.lit(0) if expr is None else expr.otherwise(F.lit(len(bounds)))
-
-
-def _boundaries(long: DataFrame, n: int, buckets: int) -> dict[str, list[tuple]]:
-    """Per measure, ``buckets - 1`` (value, key) cut points from a seeded hash sample."""
-    if buckets <= 1:
-        return {}
-    frac = min(1.0, buckets * SAMPLE_PER_BUCKET / max(n, 1))
-    cut = int(frac * (1 << 30))
-    sample = (long.where(F.pmod(F.xxhash64(F.lit(_SEED), F.col("_k")), F.lit(1 << 30)) < F.lit(cut))
-              .select("_m", "_v", "_k").collect())
-    by_measure: dict[str, list[tuple]] = {}
-    for r in sample:
-        by_measure.setdefault(r["_m"], []).append((r["_v"], r["_k"]))
-    out = {}
-    for m, rows in by_measure.items():
-        rows.sort()
-        picks = [rows[(i * len(rows)) // buckets] for i in range(1, buckets)]
-        out[m] = sorted(set(picks))
-    return out
+_SUB_RANGES = 1_000
+
+
+def _in_order(long: DataFrame, group: list[str], partitions: int) -> tuple[DataFrame, DataFrame]:
+    """Rows with their partition ``_b`` and the rows ``_before`` it, and first and last row of values at its edges."""
+    ensure_checkpoint_dir(long.sparkSession)
+    rows = long.repartitionByRange(partitions, *group, "_v", "_k").withColumn("_b", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(*group, "_b").agg(F.count("*").alias("_size"), F.min("_v").alias("_least"), F.max("_v").alias("_most")) \
+        .withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).checkpoint()
+    placed = rows.join(F.broadcast(parts), [*group, "_b"])
+    first = F.when(F.col("_v") == F.col("_least"), F.col("_before") + 1).otherwise(F.col("_before") + F.col("_size") - F.col("_n") + 1)
+    last = F.when(F.col("_v") == F.col("_most"), F.col("_before") + F.col("_size")).otherwise(F.col("_before") + F.col("_n"))
+    edges = placed.where("_v = _least OR _v = _most") \
+        .groupBy(*group, "_b", "_v", "_least", "_most", "_before", "_size").agg(F.count("*").alias("_n")) \
+        .groupBy(*group, "_v").agg(F.min(first).alias("_first"), F.max(last).alias("_last"))
+    return placed.drop("_size", "_least", "_most"), edges
 
 
 def rank_columns(df: DataFrame, measures: Sequence[str], key: str, n: int | None = None,
-                 buckets: int | None = None) -> DataFrame:
+                 buckets: int | None = None, within: Sequence[str] = ()) -> DataFrame:
     """``df`` plus ``{m}_row`` (1-based, ascending (m, key)) and ``{m}_avg_rank`` per measure.
 
-    ``key`` must be unique and the measures non-null.
+    ``key`` must be unique and the measures non-null. With ``within``, rows are
+    ranked among those that share these columns, and ``key`` is unique there.
     """
     n = df.count() if n is None else n
     buckets = buckets or max(1, math.ceil(n / TARGET_BUCKET_ROWS))
-    long = df.select(F.col(key).alias("_k"), F.explode(F.array(*[
+    group = [*within, "_m"]
+    long = df.select(*within, F.col(key).alias("_k"), F.explode(F.array(*[
         F.struct(F.lit(m).alias("_m"), F.col(m).cast("double").alias("_v")) for m in measures])).alias("_mv")) \
-        .select("_k", "_mv._m", "_mv._v")
-    bounds = _boundaries(long, n, buckets)
-    bucket = None
-    for m in measures:
-        expr = _bucket_expr(F.col("_v"), F.col("_k"), bounds.get(m, []))
-        bucket = F.when(F.col("_m") == m, expr) if bucket is None else bucket.when(F.col("_m") == m, expr)
-    long = long.withColumn("_b", bucket)
-
-    # One bucket per measure needs no offsets; otherwise count the rows of each bucket.
-    counts = long.groupBy("_m", "_b").count().collect() if bounds else []
-    offset_of: dict[tuple, int] = {}
-    size_of: dict[tuple, int] = {}
-    for m in measures:
-        running = 0
-        for r in sorted((r for r in counts if r["_m"] == m), key=lambda r: r["_b"]):
-            offset_of[(m, r["_b"])] = running
-            size_of[(m, r["_b"])] = r["count"]
-            running += r["count"]
-    offset = None
-    for (m, b), off in offset_of.items():
-        cond = (F.col("_m") == m) & (F.col("_b") == b)
-        offset = F.when(cond, F.lit(off)) if offset is None else offset.when(cond, F.lit(off))
-    offset = F.lit(0) if offset is None else offset.otherwise(F.lit(0))
-
-    # Values split across buckets end their lowest bucket and fill any bucket in between, so
-    # their global first and last rows follow from the bucket sizes and their own counts.
-    spans: dict[tuple, tuple] = {}
-    if bounds:
-        is_edge = None
-        for m, bs in bounds.items():
-            cond = (F.col("_m") == m) & F.col("_v").isin(sorted({bv for bv, _ in bs}))
-            is_edge = cond if is_edge is None else is_edge | cond
-        per_value: dict[tuple, list] = {}
-        for r in long.where(is_edge).groupBy("_m", "_b", "_v").count().collect():
-            per_value.setdefault((r["_m"], r["_v"]), []).append((r["_b"], r["count"]))
-        for (m, v), parts in per_value.items():
-            lo_b = min(b for b, _ in parts)
-            if lo_b == max(b for b, _ in parts):
-                continue
-            in_lo = next(c for b, c in parts if b == lo_b)
-            first = offset_of[(m, lo_b)] + size_of[(m, lo_b)] - in_lo + 1
-            spans[(m, v)] = (first, first + sum(c for _, c in parts) - 1)
-
-    in_bucket = Window.partitionBy("_m", "_b").orderBy("_v", "_k")
-    same_value = Window.partitionBy("_m", "_b", "_v")
-    lo = F.min("_row").over(same_value)
-    hi = F.max("_row").over(same_value)
-    for (m, v), (first, last) in spans.items():
-        cond = (F.col("_m") == m) & (F.col("_v") == v)
-        lo = F.when(cond, F.lit(first)).otherwise(lo)
-        hi = F.when(cond, F.lit(last)).otherwise(hi)
-    ranked = (long.withColumn("_row", F.row_number().over(in_bucket) + offset)
-              .withColumn("_lo", lo).withColumn("_hi", hi))
+        .select(*within, "_k", "_mv._m", "_mv._v")
+    # Few rows need no partitions of their own: each measure is numbered as a whole.
+    edges = None
+    if buckets == 1:
+        placed = long.withColumn("_b", F.lit(0)).withColumn("_before", F.lit(0))
+    else:
+        placed, edges = _in_order(long, group, buckets * len(measures))
+
+    same_value = Window.partitionBy(*group, "_b", "_v")
+    ranked = placed.withColumn("_row", F.row_number().over(Window.partitionBy(*group, "_b").orderBy("_v", "_k")) + F.col("_before")) \
+        .withColumn("_lo", F.min("_row").over(same_value)).withColumn("_hi", F.max("_row").over(same_value))
+    if edges is not None:
+        ranked = ranked.join(F.broadcast(edges), [*group, "_v"], "left") \
+            .withColumn("_lo", F.coalesce("_first", "_lo")).withColumn("_hi", F.coalesce("_last", "_hi"))
     ranked = ranked.withColumn("_avg", (F.col("_lo") + F.col("_hi")) / 2.0)
-    wide_ranks = ranked.groupBy(F.col("_k").alias(key)).agg(*[
+    wide_ranks = ranked.groupBy(*within, F.col("_k").alias(key)).agg(*[
         agg for m in measures for agg in (
             F.max(F.when(F.col("_m") == m, F.col("_row"))).cast("bigint").alias(f"{m}_row"),
             F.max(F.when(F.col("_m") == m, F.col("_avg"))).alias(f"{m}_avg_rank"))])
-    return df.join(wide_ranks, key)
+    return df.join(wide_ranks, [*within, key])
+
+
+def _from_rank(vals: DataFrame, rank: int, low: float, high: float) -> tuple[float, float]:
+    """The value at ``rank`` (from 0) in ascending order and the one after it; the search starts between ``low`` and ``high``."""
+    v = F.col("_v")
+    while True:
+        width = (high - low) or 1.0
+        part = F.when(v < low, -1).when(v > high, _SUB_RANGES + 1).when(v == high, _SUB_RANGES) \
+            .otherwise(F.least(F.lit(_SUB_RANGES - 1), F.floor((v - low) / width * _SUB_RANGES)))
+        parts = sorted(vals.groupBy(part.alias("part")).agg(F.count("*").alias("n"), F.min("_v").alias("least"), F.max("_v").alias("most"))
+                       .collect())
+        end = 0
+        for i, p in enumerate(parts):
+            end += p["n"]
+            if rank < end:
+                break
+        if p["least"] == p["most"]:
+            return p["least"], p["least"] if rank + 1 < end or i + 1 == len(parts) else parts[i + 1]["least"]
+        low, high = p["least"], p["most"]
 
 
 def quantile_values(df: DataFrame, value: str, probs: dict[str, float],
                     accuracy: int = SKETCH_ACCURACY) -> dict[str, float | None]:
-    """Exact quantiles of ``value`` (linear interpolation at p x (n - 1)), computed in two passes."""
-    v = F.col(value).cast("double")
-    vals = df.select(v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    """Exact quantiles of the finite values of ``value``, by linear interpolation at p x (n - 1)."""
+    vals = df.select(finite_or_null(F.col(value).cast("double")).alias("_v")).where("_v IS NOT NULL")
     margin = 4.0 / accuracy
     edges = sorted({min(1.0, max(0.0, p + d)) for p in probs.values() for d in (-margin, margin)})
-    head = vals.agg(F.count(F.lit(1)).alias("n"),
-                    F.percentile_approx("_v", edges, accuracy).alias("q")).first()
-    n = head["n"]
-    if not n:
+    head = vals.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", edges, accuracy).alias("q")).first()
+    if not head["n"]:
         return {name: None for name in probs}
     bracket = dict(zip(edges, head["q"]))
     out: dict[str, float | None] = {}
-    todo = dict(probs)
-    while todo:
-        name, p = next(iter(todo.items()))
-        lo = bracket[min(1.0, max(0.0, p - margin))]
-        hi = bracket[min(1.0, max(0.0, p + margin))]
-        # One pass: rows below the bracket fold into the NULL group, values inside keep their counts.
-        grouped = (vals.where(F.col("_v") <= hi)
-                   .groupBy(F.when(F.col("_v") >= lo, F.col("_v")).alias("_v")).count().collect())
-        stats = sum(r["count"] for r in grouped if r["_v"] is None)
-        inside = sorted((r for r in grouped if r["_v"] is not None), key=lambda r: r["_v"])
-        pos = p * (n - 1)
-        want = [math.floor(pos), math.ceil(pos)]
-        found = {}
-        rank = stats
-        for r in inside:
-            for w in want:
-                if rank <= w < rank + r["count"]:
-                    found[w] = r["_v"]
-            rank += r["count"]
-        if len(found) < len(set(want)):
-            # The sketch missed (it cannot for its stated accuracy); fall back to the whole range.
-            bracket[min(1.0, max(0.0, p - margin))] = float("-inf")
-            bracket[min(1.0, max(0.0, p + margin))] = float("inf")
-            continue
-        a, b = found[want[0]], found[want[1]]
-        out[name] = a + (b - a) * (pos - math.floor(pos))
-        del todo[name]
+    for name, p in probs.items():
+        position = p * (head["n"] - 1)
+        a, b = _from_rank(vals, math.floor(position), bracket[max(0.0, p - margin)], bracket[min(1.0, p + margin)])
+        out[name] = a + (b - a) * (position - math.floor(position))
     return out
 
 

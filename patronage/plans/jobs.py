@@ -14,9 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators import campaigns, cleaning, quality, segments, timeline
+from patronage.operators import campaigns, cleaning, history, quality, segments, timeline
 from patronage.operators.conform import alias_report, fuzzy_report
 from patronage.operators.customers import add_clv
+from patronage.operators.scoring import score_customers
 from patronage.plans.customer_table import build_customer_table, customer_features
 from patronage.session import work_path
 from patronage.streaming.incremental import IncrementalLoad
@@ -27,6 +28,11 @@ from patronage.sources.tables import LINEAGE_COLUMNS
 # The one date layout of the invoice-line export.
 INVOICE_TIMES = ("yyyy-MM-dd HH:mm:ss",)
 
+# The web shop's headers and its one date layout, month first.
+WEB_COLUMNS = {"sku": "stock_code", "item": "description", "order_id": "invoice_no", "client_id": "customer_id",
+               "order_date": "invoice_ts", "units": "quantity", "amount_paid": "total_price", "market": "country"}
+WEB_TIMES = ("M/d/yyyy H:mm",)
+
 
 # ---------------------------------------------------------------- clean lines
 
@@ -48,6 +54,11 @@ def clean_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(raw)
 
 
+def clean_web_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines of the web shop's orders; a customer's lines without an order number count as one order."""
+    return cleaning.clean_transactions(tables.web_orders(spark, data_dir), WEB_COLUMNS, timestamp_formats=WEB_TIMES)
+
+
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write to a fresh folder under the shared work folder and read it back."""
     spark = df.sparkSession
@@ -148,6 +159,37 @@ def customer_table_from_receipts(spark: SparkSession, data_dir: str) -> DataFram
     return build_customer_table(clean_receipt_lines(spark, data_dir))
 
 
+def combined_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One customer table over the wholesale and web shop exports, written and read back."""
+    lines = cleaning.combine_exports([clean_invoice_lines(spark, data_dir), clean_web_lines(spark, data_dir)])
+    return materialise(build_customer_table(lines), "combined_customers")
+
+
+def score_partner_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score a partner's customer table without any transaction lines; write it and its segment report."""
+    valued = add_clv(tables.customer_metrics(spark, data_dir), replace_zero_gap=True)
+    scored = materialise(score_customers(valued).select(
+        "customer_id", "recency", "frequency", "monetary", "p_alive", "predicted_clv", "predicted_profit",
+        "health_score", "r_score", "f_score", "m_score", "rfm_score", "segment"), "partner_customers")
+    materialise(segments.segment_value_report(scored), "partner_segments")
+    return scored
+
+
+def clv_backtest(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    """Lifetime value as predicted ``days`` ago against what those customers then spent, per segment."""
+    lines = clean_transactions(spark, data_dir)
+    cutoff = F.lit(lines.agg(F.max("invoice_ts")).first()[0] - dt.timedelta(days=days)).cast("timestamp_ntz")
+    predicted = build_customer_table(lines.where(F.col("invoice_ts") <= cutoff))
+    outcomes = history.actual_revenue(predicted, lines.where(F.col("invoice_ts") > cutoff))
+    return history.prediction_quality(materialise(outcomes, "clv_outcomes"))
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who moved from each segment to each other one, month by month."""
+    totals = materialise(history.monthly_totals(clean_transactions(spark, data_dir)), "monthly_totals")
+    return history.segment_moves(history.monthly_segments(totals))
+
+
 def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency, spend, purchase dates, items and products per customer."""
     feats = customer_features(clean_invoice_lines(spark, data_dir))

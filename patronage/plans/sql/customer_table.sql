@@ -1,7 +1,7 @@
 -- Scored, segmented customer table over a relation named clean_lines (DuckDB dialect).
 WITH agg AS (
     SELECT customer_id,
-           count(DISTINCT invoice_no) AS frequency,
+           count(DISTINCT invoice_no) + max(CAST(invoice_no IS NULL AS INTEGER)) AS frequency,
            CAST(sum(CAST(total_price AS DECIMAL(18, 4))) AS DOUBLE) AS monetary,
            min(invoice_ts) AS first_purchase,
            max(invoice_ts) AS last_purchase,

@@ -16,10 +16,11 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 # Statements of clean lines per source; the customer table is built over one of them.
-LINE_STATEMENTS = ("clean_lines", "payment_lines", "receipt_lines")
+LINE_STATEMENTS = ("clean_lines", "payment_lines", "receipt_lines", "combined_lines")
 # Jobs whose clean lines come from a source other than the invoice-line export.
 LINES_FOR = {"customer_table_from_payments": "payment_lines",
-             "customer_table_from_receipts": "receipt_lines"}
+             "customer_table_from_receipts": "receipt_lines",
+             "combined_customer_table": "combined_lines"}
 
 
 def _read(name: str, directory: str = SQL_DIR) -> str:

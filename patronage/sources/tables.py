@@ -31,6 +31,10 @@ def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "customer_metrics")
 
 
+def web_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "web_orders")
+
+
 def playbook_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "playbook_rules")
 

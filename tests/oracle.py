@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("invoice_lines", "app_payments", "pos_receipts", "customer_metrics",
+TABLES = ("invoice_lines", "app_payments", "pos_receipts", "customer_metrics", "web_orders",
           "playbook_rules", "campaign_plans")
 
 

@@ -57,3 +57,11 @@ def test_exact_quantiles_with_heavy_ties(spark):
     row = exact_quantiles(df, "v", "id", {"q1": 0.25, "med": 0.5, "q3": 0.75}).first()
     for name, p in {"q1": 0.25, "med": 0.5, "q3": 0.75}.items():
         assert row[name] == pytest.approx(float(np.percentile(values, 100 * p)))
+
+
+def test_many_partitions_do_not_grow_the_plan(spark):
+    df = spark.range(3_000).withColumn("v", (F.col("id") % 50).cast("double"))
+    few, many = (rank_columns(df, ["v"], "id", buckets=b) for b in (10, 1_000))
+    assert few._jdf.queryExecution().optimizedPlan().toString().count("\n") == \
+        many._jdf.queryExecution().optimizedPlan().toString().count("\n")
+    assert many.agg(F.sum("v_row"), F.countDistinct("v_avg_rank")).first() == (3_000 * 3_001 // 2, 50)

@@ -28,7 +28,9 @@ import json
 import struct
 import unicodedata
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +46,11 @@ _SPACES = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
 # Characters that str.split() takes for white space and the normaliser does not.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 _BEYOND_LATIN = "\u0250"
+# Letters before this one are composed already and have a lower case of one character.
+_BEYOND_SIMPLE = "\u0130"
+_MARKS = frozenset(".,;:!?)")
 _REMEMBERED_LENGTH = 40
+_USED_SLOTS = 1 << 21
 _NO_MERGE = 1 << 62
 _ID = (1 << 32) - 1
 _DECODE_BLOCK = 1 << 16
@@ -59,16 +65,20 @@ def byte_alphabet() -> dict[int, str]:
 
 
 class _Words(dict):
-    """Word -> packed ids; words beyond the bound are encoded anew each time."""
+    """Word -> packed ids, kept from a word's second use on; words beyond the bound are encoded anew each time."""
 
     def __init__(self, encode):
         super().__init__()
         self.encode = encode
+        self.used = bytearray(_USED_SLOTS)
 
     def __missing__(self, word: str) -> bytes:
         ids = self.encode(word)
         if len(self) < REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
-            self[word] = ids
+            slot = hash(word) % _USED_SLOTS
+            if self.used[slot]:
+                self[word] = ids
+            self.used[slot] = 1
         return ids
 
 
@@ -99,6 +109,7 @@ class Transducer:
         self.lookahead = self._sufficient_lookahead()
         self.step = max(self.lookahead, max(self.length.values()))
         self.words = _Words(self._encode_chunk)
+        self.plain_words = bool(self.split.fullmatch("letters"))
 
     def _pieces(self, vocab: dict[str, int]) -> list[bytes]:
         every = {**vocab, **self.special}
@@ -134,7 +145,7 @@ class Transducer:
     def _merge(self, ids: list[int]) -> list[int]:
         """Apply the merge list to a bounded run of symbols: best rank first, from the left."""
         found = self.merges.get
-        order = [found(pair, _NO_MERGE) for pair in zip(ids, ids[1:])]
+        order = list(map(found, zip(ids, ids[1:]), repeat(_NO_MERGE)))
         while order and (best := min(order)) != _NO_MERGE:
             i = order.index(best)
             ids[i] = best & _ID
@@ -145,8 +156,15 @@ class Transducer:
                 order[i] = found((ids[i], ids[i + 1]), _NO_MERGE)
         return ids
 
-    def stable_tokens(self, data: bytes):
+    def stable_tokens(self, data: bytes) -> Iterable[int]:
         """Tokens of one pre-token, emitted once ``lookahead`` further symbols cannot change them."""
+        if len(data) > self.step + self.lookahead:
+            return self._long_tokens(data)
+        ids = list(map(self.inner.__getitem__, data))
+        ids[-1] = self.final[data[-1]]
+        return self._merge(ids)
+
+    def _long_tokens(self, data: bytes) -> Iterator[int]:
         start = 0
         while len(data) - start > self.step + self.lookahead:
             window = [self.inner[b] for b in data[start:start + self.step + self.lookahead]]
@@ -164,6 +182,13 @@ class Transducer:
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """Packed ids of a run without white space, special tokens included."""
+        if self.plain_words and (chunk.isascii() or max(chunk) < _BEYOND_SIMPLE):
+            if chunk.isalpha():
+                lower = chunk.lower()
+                return self.words[lower] if lower != chunk else array("I", self.stable_tokens(chunk.encode())).tobytes()
+            # Letters and the mark that follows them are split apart, so each has its own ids.
+            if chunk[:-1].isalpha() and chunk[-1] in _MARKS:
+                return self.words[chunk[:-1].lower()] + self.words[chunk[-1]]
         ids = array("I")
         for part in self.special_split.split(chunk) if self.special_split and "<|" in chunk else (chunk,):
             if part in self.special:

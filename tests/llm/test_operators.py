@@ -124,6 +124,14 @@ def test_archive_round_trip(spark, tmp_path):
         assert r.payload == (None if revisit else data)
 
 
+def test_letters_marks_and_case_encode_as_the_library_does(vocabulary):
+    library, coder = Tokenizer.from_str(vocabulary), bpe.Transducer(vocabulary)
+    words = [a + b + c for a in ("", "X", "ª", "İ", "É", "ß", "1", "'", "<|endoftext|>") for b in ("", "a", "ÀB", "don't", "dogs")
+             for c in ("", ".", "!?", "'", "'s", "²", "\u0301", "7", "ñ,")]
+    for word in [*words, *words]:  # the second time, ids come from memory
+        assert np.frombuffer(coder.encode(word), "<u4").tolist() == library.encode(word, add_special_tokens=False).ids, word
+
+
 def test_encoding_equals_the_library(spark, documents, vocabulary):
     library, coder = Tokenizer.from_str(vocabulary), bpe.Transducer(vocabulary)
     rng = random.Random(5)

@@ -102,7 +102,7 @@ def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HDBSCAN on scaled R, F, M: cluster count, noise count and how the cells were formed."""
+    """Density clustering on scaled R, F, M: clusters, noise points, points and the smallest cluster size."""
     _, features = customer_features(spark, data_dir)
     return density_summary(run_density(features, KEY, RFM_SCALED))
 

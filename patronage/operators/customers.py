@@ -1,8 +1,8 @@
 """Per-customer purchase features: RFM, cadence, survival and lifetime value.
 
-The per-customer aggregate is one ``groupBy``; Spark combines partial
-aggregates on the map side, so a customer with a large share of all lines
-still sends only one partial row per task. Global figures (snapshot,
+The per-customer aggregate is one hash-based ``groupBy``; distinct invoices and
+products are combined on the map side, so a customer with a large share of
+all lines is spread over tasks. Countries are counted beside it. Global figures (snapshot,
 highest frequency, median gap) are scalar subqueries, evaluated once and
 inlined as constants: no cross join and no driver round trip.
 """
@@ -10,6 +10,7 @@ inlined as constants: no cross join and no driver round trip.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,30 +22,38 @@ from patronage.operators.ranking import exact_quantiles
 DEFAULT_MARGIN = 0.25
 DEFAULT_HORIZON_MONTHS = 12
 
-BASE_COLUMNS = ("customer_id", "recency", "frequency", "monetary", "first_purchase",
-                "last_purchase", "num_items", "num_products", "country")
+AGGREGATES = ("frequency", "monetary", "first_purchase", "last_purchase", "num_items", "num_products", "country")
+# What recency, cadence, survival and lifetime value are worked out from.
+CADENCE_AGGREGATES = ("frequency", "monetary", "first_purchase", "last_purchase")
 
 
-def purchase_aggregates(lines: DataFrame) -> DataFrame:
-    """One row per customer: frequency, monetary, first/last purchase, items, products, country.
+def modal_countries(lines: DataFrame) -> DataFrame:
+    """customer_id and the most frequent non-null country of its lines (ties to the smallest value, else 'Unknown')."""
+    counted = lines.groupBy("customer_id", "country").agg(F.count("country").alias("n"))
+    first = F.min(F.struct((-F.col("n")).alias("rank"), "country"))["country"]
+    return counted.groupBy("customer_id").agg(F.coalesce(first, F.lit("Unknown")).alias("country"))
+
+
+def purchase_aggregates(lines: DataFrame, wanted: Sequence[str] = AGGREGATES) -> DataFrame:
+    """One row per customer: the ``wanted`` ones of frequency, monetary, first/last purchase, items, products, country.
 
     ``frequency`` counts distinct invoices (all lines without a number are one), ``num_products`` distinct
-    non-null stock codes; ``country`` is the most frequent non-null country
-    over the customer's lines (ties to the smallest value, else 'Unknown').
+    non-null stock codes; for ``country`` see ``modal_countries``.
     """
-    products = (F.countDistinct("stock_code") if "stock_code" in lines.columns
-                else F.countDistinct("invoice_no"))
-    country = (F.coalesce(F.mode("country", True), F.lit("Unknown")) if "country" in lines.columns
-               else F.lit("Unknown"))
-    return lines.groupBy("customer_id").agg(
-        (F.countDistinct("invoice_no") + F.max(F.col("invoice_no").isNull().cast("int"))).alias("frequency"),
-        exact_sum("total_price").alias("monetary"),
-        F.min("invoice_ts").alias("first_purchase"),
-        F.max("invoice_ts").alias("last_purchase"),
-        F.sum("quantity").cast("double").alias("num_items"),
-        products.alias("num_products"),
-        country.alias("country"),
-    )
+    every = {
+        "frequency": F.countDistinct("invoice_no") + F.max(F.col("invoice_no").isNull().cast("int")),
+        "monetary": exact_sum("total_price"),
+        "first_purchase": F.min("invoice_ts"),
+        "last_purchase": F.max("invoice_ts"),
+        "num_items": F.sum("quantity").cast("double"),
+        "num_products": F.countDistinct("stock_code" if "stock_code" in lines.columns else "invoice_no"),
+    }
+    customers = lines.groupBy("customer_id").agg(*[c.alias(name) for name, c in every.items() if name in wanted])
+    if "country" not in wanted:
+        return customers
+    if "country" not in lines.columns:
+        return customers.withColumn("country", F.lit("Unknown"))
+    return customers.join(modal_countries(lines), "customer_id")
 
 
 def default_snapshot(customers: DataFrame) -> Column:
@@ -75,8 +84,7 @@ def rfm_base(lines: DataFrame, snapshot=None, aggregates: DataFrame | None = Non
     return agg.select(
         "customer_id",
         floor_days_between(F.col("last_purchase"), snap).alias("recency"),
-        "frequency", "monetary", "first_purchase", "last_purchase",
-        "num_items", "num_products", "country",
+        *[c for c in AGGREGATES if c in agg.columns],
         floor_days_between(F.col("first_purchase"), snap).alias("_days_since_first"),
     )
 

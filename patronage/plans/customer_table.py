@@ -9,12 +9,13 @@ ranking pass for recency, frequency and spend -> CASE for the segment.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.customers import (
-    DEFAULT_HORIZON_MONTHS, DEFAULT_MARGIN, add_clv, purchase_aggregates, purchase_cadence, rfm_base,
+    AGGREGATES, CADENCE_AGGREGATES, DEFAULT_HORIZON_MONTHS, DEFAULT_MARGIN, add_clv, purchase_aggregates, purchase_cadence, rfm_base,
 )
 from patronage.operators.scoring import DEFAULT_BINS, score_customers
 from patronage.session import ensure_checkpoint_dir
@@ -27,15 +28,15 @@ CUSTOMER_COLUMNS = (
 )
 
 
-def customer_features(clean_lines: DataFrame, snapshot=None) -> DataFrame:
-    """RFM base and cadence per customer, checkpointed (the aggregate is reused many times)."""
-    return _features_and_totals(clean_lines, snapshot)[0]
+def customer_features(clean_lines: DataFrame, snapshot=None, wanted: Sequence[str] = CADENCE_AGGREGATES) -> DataFrame:
+    """Recency, cadence and the ``wanted`` aggregates per customer, checkpointed (they are reused many times)."""
+    return _features_and_totals(clean_lines, snapshot, wanted)[0]
 
 
-def _features_and_totals(clean_lines: DataFrame, snapshot=None):
+def _features_and_totals(clean_lines: DataFrame, snapshot=None, wanted: Sequence[str] = AGGREGATES):
     """Features plus (customers, highest frequency), from one pass over the checkpointed aggregate."""
     ensure_checkpoint_dir(clean_lines.sparkSession)
-    agg = purchase_aggregates(clean_lines).checkpoint(eager=True)
+    agg = purchase_aggregates(clean_lines, wanted).checkpoint(eager=True)
     totals = agg.agg(F.count(F.lit(1)).alias("n"), F.max("frequency").alias("max_frequency"),
                      F.max("last_purchase").alias("latest")).first()
     if snapshot is None and totals["latest"] is not None:

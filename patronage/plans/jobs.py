@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators import campaigns, cleaning, history, quality, segments, timeline
 from patronage.operators.conform import alias_report, fuzzy_report
-from patronage.operators.customers import add_clv
+from patronage.operators.customers import AGGREGATES, add_clv, modal_countries
 from patronage.operators.scoring import score_customers
 from patronage.plans.customer_table import build_customer_table, customer_features
 from patronage.session import work_path
@@ -192,14 +192,14 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency, spend, purchase dates, items and products per customer."""
-    feats = customer_features(clean_invoice_lines(spark, data_dir))
+    feats = customer_features(clean_invoice_lines(spark, data_dir), wanted=AGGREGATES[:-1])
     return feats.select("customer_id", "recency", "frequency", "monetary", "first_purchase",
                         "last_purchase", "num_items", "num_products")
 
 
 def modal_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's most frequent country over their clean lines."""
-    return customer_features(clean_invoice_lines(spark, data_dir)).select("customer_id", "country")
+    return modal_countries(clean_invoice_lines(spark, data_dir))
 
 
 def purchase_cadence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ model, k or component), while the work behind it is distributed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,22 +20,19 @@ from patronage.plans.customer_table import build_customer_table
 from patronage.plans.jobs import clean_transactions, customer_table, materialise
 from patronage.sources import tables
 
+
 def long_rows(df: DataFrame, section: str, item: str | None = None) -> DataFrame:
-    """Melt a small result into (section, item, metric, value, text)."""
-    item_col = F.col(item).cast("string") if item else F.lit("all")
-    parts = []
-    for field in df.schema.fields:
-        if field.name == item:
-            continue
+    """Melt a small result into (section, item, metric, value, text), in one pass over ``df``."""
+
+    def cell(field: T.StructField) -> Column:
         numeric = isinstance(field.dataType, (T.NumericType, T.BooleanType))
-        parts.append(df.select(
-            F.lit(section).alias("section"), item_col.alias("item"), F.lit(field.name).alias("metric"),
-            (F.col(field.name).cast("double") if numeric else F.lit(None).cast("double")).alias("value"),
-            (F.lit(None).cast("string") if numeric else F.col(field.name).cast("string")).alias("text")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return F.struct(F.lit(field.name).alias("metric"),
+                        (F.col(field.name) if numeric else F.lit(None)).cast("double").alias("value"),
+                        (F.lit(None) if numeric else F.col(field.name)).cast("string").alias("text"))
+
+    cells = F.array(*[cell(f) for f in df.schema.fields if f.name != item])
+    item_col = F.col(item).cast("string") if item else F.lit("all")
+    return df.select(F.lit(section).alias("section"), item_col.alias("item"), F.inline(cells))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -15,8 +15,9 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from patronage.llm import (bpe, components, jobs, language, mixing, quality, secrets, simhash, token_counts, topk, toxicity,
+from patronage.llm import (bpe, jobs, language, mixing, quality, secrets, simhash, token_counts, topk, toxicity,
                            warc)
+from patronage.operators import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCUMENT = "doc_id bigint, text string, source string, lang string, size string"

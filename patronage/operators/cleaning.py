@@ -77,11 +77,21 @@ def customer_ids_are_numeric(df: DataFrame, column: str = "customer_id") -> bool
     return bool(ok)
 
 
+def text_id(column: str = "customer_id") -> Column:
+    """The id as text if it is not a whole number, else NULL."""
+    return F.when(~F.coalesce(_is_integral_id(F.col(column)), F.lit(False)), F.col(column).cast("string"))
+
+
+def refuse_text_id(found: str | None) -> None:
+    """Raise TransactionError if a text id was found where whole numbers are stored."""
+    if found is not None:
+        raise TransactionError(f"customer id {found!r} is not a whole number; use id_type='string' for text ids")
+
+
 def require_numeric_ids(df: DataFrame, column: str = "customer_id") -> None:
     """Raise TransactionError, naming an example, if a customer id is not a whole number."""
-    bad = df.where(F.col(column).isNotNull() & ~F.coalesce(_is_integral_id(F.col(column)), F.lit(False))).select(column).first()
-    if bad:
-        raise TransactionError(f"customer id {bad[0]!r} is not a whole number; use id_type='string' for text ids")
+    bad = df.select(text_id(column).alias("id")).where("id IS NOT NULL").first()
+    refuse_text_id(bad and bad[0])
 
 
 def clean_customer_ids(df: DataFrame, column: str = "customer_id",

@@ -378,8 +378,8 @@ def export_rfm(spark: SparkSession, data_dir: str, path: str | None = None) -> D
 # --------------------------------------------------------- incremental loads
 
 def incremental_line_load(spark: SparkSession, data_dir: str, root: str | None = None,
-                          files_per_run: int = 200) -> DataFrame:
-    """Load the export file by file (``files_per_run`` files per run) into the clean-line table."""
+                          files_per_run: int | None = None) -> DataFrame:
+    """Load the export files that are new (``files_per_run`` at a time, else all at once) into the clean-line table."""
     loader = IncrementalLoad(spark, root or work_path(spark, "incremental-lines"))
     loader.run_all(tables.invoice_lines(spark, data_dir), files_per_run)
     return loader.lines()

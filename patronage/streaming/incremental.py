@@ -15,7 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators.cleaning import clean_lines_unchecked, require_numeric_ids
+from patronage.operators.cleaning import clean_lines_unchecked, refuse_text_id, text_id
+from patronage.session import ensure_checkpoint_dir
 from patronage.sources.tables import LINEAGE_COLUMNS
 from patronage.streaming.line_store import LINE_COLUMNS, LineStore, month_key, path_exists
 
@@ -29,42 +30,47 @@ class IncrementalLoad:
         self.store = LineStore(spark, os.path.join(root, "lines"), "invoice_month", month_key)
         self.log_path = os.path.join(root, "loaded_files")
         self.id_type = id_type
+        ensure_checkpoint_dir(spark)
 
     def loaded_files(self) -> DataFrame:
         if path_exists(self.spark, self.log_path):
             return self.spark.read.parquet(self.log_path)
         return self.spark.createDataFrame([], "source_file string, landed_at timestamp_ntz, run int")
 
-    def pending(self, raw: DataFrame) -> list[tuple[str, object]]:
-        """(file, landing time) of files not loaded yet, in landing order (one row per file)."""
-        files = raw.groupBy("source_file").agg(F.min("received_at").alias("landed_at"))
-        todo = files.join(self.loaded_files().select("source_file"), "source_file", "left_anti")
-        return [(r["source_file"], r["landed_at"]) for r in todo.orderBy("landed_at", "source_file").collect()]
+    def pending(self, raw: DataFrame) -> DataFrame:
+        """One row per file not loaded yet: its landing time and an example of a text id, if it has any."""
+        files = raw.groupBy("source_file").agg(F.min("received_at").alias("landed_at"), F.max(text_id()).alias("text_id"))
+        loaded = self.loaded_files().select(F.col("source_file").alias("_loaded"))
+        return files.join(loaded, F.col("source_file").eqNullSafe(F.col("_loaded")), "left_anti")
 
     def run(self, raw: DataFrame, max_files: int | None = None) -> int:
-        """Load up to ``max_files`` pending files (all by default); returns how many were loaded."""
+        """Load all pending files, or the first ``max_files`` to land; returns how many were loaded.
+
+        ``raw`` is read twice however many files are pending: to list them and to load them.
+        """
         todo = self.pending(raw)
         if max_files is not None:
-            todo = todo[:max_files]
-        if not todo:
+            todo = todo.orderBy("landed_at", "source_file").limit(max_files)
+        todo = todo.checkpoint()
+        found = todo.agg(F.count(F.lit(1)).alias("files"), F.max("text_id").alias("text_id")).first()
+        if not found["files"]:
             return 0
-        names = [f for f, _ in todo]
-        batch = raw.where(F.col("source_file").isin(names))
         if self.id_type == "bigint":
-            require_numeric_ids(batch)
-        clean = clean_lines_unchecked(batch, drop_columns=LINEAGE_COLUMNS, id_type=self.id_type)
-        self.store.merge(clean)
+            refuse_text_id(found["text_id"])
+        names = todo.select(F.col("source_file").alias("_file"))
+        batch = raw.join(names, F.col("source_file").eqNullSafe(F.col("_file")), "left_semi")
+        self.store.merge(clean_lines_unchecked(batch, drop_columns=LINEAGE_COLUMNS, id_type=self.id_type))
         run_id = self.loaded_files().select(F.coalesce(F.max("run"), F.lit(0))).first()[0] + 1
-        log = self.spark.createDataFrame([(f, t, run_id) for f, t in todo],
-                                         "source_file string, landed_at timestamp_ntz, run int")
-        log.write.mode("append").parquet(self.log_path)
-        return len(todo)
+        todo.select("source_file", "landed_at", F.lit(run_id).alias("run")).write.mode("append").parquet(self.log_path)
+        return found["files"]
 
-    def run_all(self, raw: DataFrame, files_per_run: int) -> int:
+    def run_all(self, raw: DataFrame, files_per_run: int | None = None) -> int:
         """Repeat ``run`` until no file is pending; returns the number of runs."""
         runs = 0
         while self.run(raw, files_per_run):
             runs += 1
+            if files_per_run is None:
+                break
         return runs
 
     def lines(self) -> DataFrame:

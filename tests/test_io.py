@@ -9,6 +9,7 @@ import tempfile
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.operators.cleaning import clean_lines_unchecked
 from patronage.sources import delimited, sinks, workbooks
@@ -132,6 +133,8 @@ def test_incremental_load_resumes_without_duplicates(spark):
     assert IncrementalLoad(spark, root).run_all(raw, files_per_run=1) == 2
     got = sorted((r["invoice_no"], r["total_price"]) for r in loader.lines().collect())
     assert got == [("1", 2.0), ("2", 3.0), ("3", 10.0), ("4", 9.0)]
+    unnamed = raw.withColumn("source_file", F.lit(None).cast("string")).withColumn("invoice", F.concat(F.lit("9"), "invoice"))
+    assert [loader.run(unnamed), loader.run(unnamed), loader.run(raw)] == [1, 0, 0]
 
 
 def test_streams_count_late_and_resent_rows_once(spark):

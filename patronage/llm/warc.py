@@ -124,9 +124,14 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
 
 
 class CaptureIndex:
-    """Sparse directory over blocks of captures sorted by URL key; small enough to ship to every task."""
+    """Sparse directory over blocks of captures sorted by URL key; small enough to ship to every task.
 
-    def __init__(self, folder: str, entries: list[tuple[str, str, int, int]]):
+    An entry is a block's first key and page id, then its file, offset and
+    length. Sorted, entries are in the order of the captures, also where one
+    key fills blocks in several files.
+    """
+
+    def __init__(self, folder: str, entries: list[tuple[str, int, str, int, int]]):
         self.folder = folder
         self.entries = sorted(entries)
         self.first_keys = [e[0] for e in self.entries]
@@ -137,7 +142,7 @@ class CaptureIndex:
 
     def lines(self, block: int) -> list[list[str]]:
         """Captures of one block."""
-        _, name, offset, length = self.entries[block]
+        *_, name, offset, length = self.entries[block]
         store, root = _store(self.folder)
         with store.open_input_file(f"{root}/{name}") as file:
             data = zlib.decompress(file.read_at(length, offset))
@@ -158,7 +163,8 @@ def build_index(captures: DataFrame, folder: str) -> CaptureIndex:
             def close_block() -> None:
                 at = out.tell()
                 out.write(zlib.compress("\n".join("\t".join(map(str, r.values())) for r in waiting).encode()))
-                entries.append({"key": waiting[0]["key"], "file": name, "offset": at, "length": out.tell() - at})
+                entries.append({"key": waiting[0]["key"], "page_id": waiting[0]["page_id"], "file": name,
+                                "offset": at, "length": out.tell() - at})
 
             for batch in batches:
                 for row in batch.to_pylist():
@@ -173,7 +179,7 @@ def build_index(captures: DataFrame, folder: str) -> CaptureIndex:
 
     parts = max(1, min(2_000, rows // (4 * per_block)))
     blocks = captures.repartitionByRange(parts, "key", "page_id").sortWithinPartitions("key", "page_id") \
-        .mapInArrow(write, "key string, file string, offset bigint, length bigint")
+        .mapInArrow(write, _CAPTURE)
     return CaptureIndex(folder, [tuple(r) for r in blocks.collect()])
 
 

@@ -5,7 +5,8 @@ not list yet, takes them in landing order (``received_at``), cleans them as
 ``clean_transactions`` does and merges them into the ``LineStore``; only
 then are the files appended to the log. A run stopped at any point can be
 restarted: files merged but not yet logged are merged again, which adds
-nothing. Late and re-sent files are merged like any other.
+nothing. Late and re-sent files are merged like any other. Lines that name
+no file cannot be logged, so every run merges them again.
 """
 
 from __future__ import annotations
@@ -38,30 +39,36 @@ class IncrementalLoad:
         return self.spark.createDataFrame([], "source_file string, landed_at timestamp_ntz, run int")
 
     def pending(self, raw: DataFrame) -> DataFrame:
-        """One row per file not loaded yet: its landing time and an example of a text id, if it has any."""
+        """One row per file not loaded yet: its landing time and an example of a text id, if it has any.
+
+        Lines without a file name are always pending, as one row.
+        """
         files = raw.groupBy("source_file").agg(F.min("received_at").alias("landed_at"), F.max(text_id()).alias("text_id"))
         loaded = self.loaded_files().select(F.col("source_file").alias("_loaded"))
-        return files.join(loaded, F.col("source_file").eqNullSafe(F.col("_loaded")), "left_anti")
+        return files.join(loaded, F.col("source_file") == F.col("_loaded"), "left_anti")
 
     def run(self, raw: DataFrame, max_files: int | None = None) -> int:
-        """Load all pending files, or the first ``max_files`` to land; returns how many were loaded.
+        """Load all pending files, or the first ``max_files`` to land, and lines without a file name; returns the number of files.
 
         ``raw`` is read twice however many files are pending: to list them and to load them.
         """
-        todo = self.pending(raw)
+        todo = self.pending(raw).checkpoint()
+        files = todo.where("source_file is not null")
         if max_files is not None:
-            todo = todo.orderBy("landed_at", "source_file").limit(max_files)
-        todo = todo.checkpoint()
-        found = todo.agg(F.count(F.lit(1)).alias("files"), F.max("text_id").alias("text_id")).first()
-        if not found["files"]:
+            files = files.orderBy("landed_at", "source_file").limit(max_files).checkpoint()
+            todo = files.unionByName(todo.where("source_file is null"))
+        found = todo.agg(F.count(F.lit(1)).alias("parts"), F.count("source_file").alias("files"), F.max("text_id").alias("text_id")).first()
+        if not found["parts"]:
             return 0
         if self.id_type == "bigint":
             refuse_text_id(found["text_id"])
         names = todo.select(F.col("source_file").alias("_file"))
         batch = raw.join(names, F.col("source_file").eqNullSafe(F.col("_file")), "left_semi")
         self.store.merge(clean_lines_unchecked(batch, drop_columns=LINEAGE_COLUMNS, id_type=self.id_type))
+        if not found["files"]:
+            return 0
         run_id = self.loaded_files().select(F.coalesce(F.max("run"), F.lit(0))).first()[0] + 1
-        todo.select("source_file", "landed_at", F.lit(run_id).alias("run")).write.mode("append").parquet(self.log_path)
+        files.select("source_file", "landed_at", F.lit(run_id).alias("run")).write.mode("append").parquet(self.log_path)
         return found["files"]
 
     def run_all(self, raw: DataFrame, files_per_run: int | None = None) -> int:
@@ -71,6 +78,7 @@ class IncrementalLoad:
             runs += 1
             if files_per_run is None:
                 break
+            raw = raw.where("source_file is not null")  # the first run took the others
         return runs
 
     def lines(self) -> DataFrame:

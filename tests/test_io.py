@@ -134,7 +134,16 @@ def test_incremental_load_resumes_without_duplicates(spark):
     got = sorted((r["invoice_no"], r["total_price"]) for r in loader.lines().collect())
     assert got == [("1", 2.0), ("2", 3.0), ("3", 10.0), ("4", 9.0)]
     unnamed = raw.withColumn("source_file", F.lit(None).cast("string")).withColumn("invoice", F.concat(F.lit("9"), "invoice"))
-    assert [loader.run(unnamed), loader.run(unnamed), loader.run(raw)] == [1, 0, 0]
+    assert [loader.run(unnamed), loader.run(unnamed), loader.run(raw)] == [0, 0, 0]
+    assert loader.lines().count() == 8 and loader.loaded_files().where("source_file is null").isEmpty()
+
+
+def test_lines_without_a_file_name_are_loaded_whenever_they_arrive(spark, tmp_path):
+    # Made-up exports: the second holds the first's unnamed line and a new one.
+    first, second = (_raw(spark, [_line(str(i), "10", i, "1", "2.00", None, 2) for i in range(1, n)] + LINES[2:3]) for n in (2, 3))
+    loader = IncrementalLoad(spark, str(tmp_path))
+    assert [loader.run_all(raw, files_per_run=1) for raw in (first, second, second)] == [1, 0, 0]
+    assert sorted(r["invoice_no"] for r in loader.lines().collect()) == ["1", "2", "3"]
 
 
 def test_streams_count_late_and_resent_rows_once(spark):

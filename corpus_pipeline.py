@@ -16,8 +16,11 @@ from patronage.session import work_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; the others carry the one found."""
-    found = language.identify_language(docs, jobs.fit_language(docs), to="_language")
+    """Drop documents without a letter; the others carry the language found, or their own if there is none to learn from."""
+    model = jobs.fit_language(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_language(docs, model, to="_language")
     return found.where(F.col("_language.lang") != language.UNDETERMINED) \
         .withColumn("lang", F.col("_language.lang")).select(*docs.columns)
 

@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from patronage.llm import (bpe, jobs, language, mixing, quality, secrets, simhash, token_counts, topk, toxicity,
                            warc)
 from patronage.operators import components
@@ -245,6 +246,14 @@ def test_models_handle_odd_rows(spark, documents):
         assert len(scores) == 4 and all(0 <= s <= 1 for s in scores)
 
 
+def test_documents_keep_their_language_if_none_can_be_learnt(spark):
+    rows = [(5, "some words", None), (6, "палец", "ru"), (7, "12 !?", None), (8, None, None), (9, "", "en")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    unlabelled = docs.withColumn("lang", F.when(jobs.fold("doc_id", 5) == 0, F.col("lang")))
+    kept = corpus_pipeline.identify_languages(spark, unlabelled, "").collect()
+    assert sorted(r.doc_id for r in kept) == [5, 6]
+
+
 def test_empty_tables(spark, documents, vocabulary, tmp_path):
     none = documents.limit(0)
     pages, vectors = spark.createDataFrame([], "page_id bigint, url string, html string"), spark.createDataFrame([], "vec_id bigint, embedding array<float>")

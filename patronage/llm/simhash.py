@@ -174,6 +174,16 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     return shards.groupBy("shard").applyInPandas(link, "u bigint, v bigint")
 
 
+def _linked(df: DataFrame, id_column: str, text: str, words_per_shingle: int, max_bits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Saved tables: id and fingerprint of every row; smallest id of every fingerprint; component of every linked fingerprint."""
+    prints = saved(fingerprints(df.select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text")),
+                                "text", words_per_shingle).select("id", "fingerprint"))
+    distinct = saved(prints.groupBy("fingerprint").agg(F.min("id").alias("first")))
+    linked = saved(connected_components(linked_fingerprints(distinct.select("fingerprint"), max_bits))
+                   .withColumnRenamed("node", "fingerprint"))
+    return prints, distinct, linked
+
+
 def near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text", words_per_shingle: int = 3,
                     max_bits: int = 3) -> DataFrame:
     """One row per row of ``df``: its id, ``fingerprint`` (bigint) and ``component_id``.
@@ -183,11 +193,7 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text"
     other. Rows that repeat an id are each judged by their own text; rows
     without an id take the component of what they are linked to. Ids are integers.
     """
-    prints = saved(fingerprints(df.select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text")),
-                                "text", words_per_shingle).select("id", "fingerprint"))
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min("id").alias("first")))
-    linked = saved(connected_components(linked_fingerprints(distinct.select("fingerprint"), max_bits))
-                   .withColumnRenamed("node", "fingerprint"))
+    prints, distinct, linked = _linked(df, id_column, text, words_per_shingle, max_bits)
     smallest = linked.join(distinct, "fingerprint").groupBy("component").agg(F.min("first").alias("component_id"))
     named = distinct.join(linked.join(smallest, "component"), "fingerprint", "left") \
         .select("fingerprint", F.coalesce("component_id", "first").alias("component_id"))
@@ -196,13 +202,28 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text"
 
 def keep_one_per_group(df: DataFrame, id_column: str = "doc_id", text: str = "text", words_per_shingle: int = 3,
                        max_bits: int = 3) -> DataFrame:
-    """``df`` without near copies: the document with the smallest id of each group stays, once."""
-    found = saved(near_duplicates(df, id_column, text, words_per_shingle, max_bits))
-    dropped = found.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("_dropped")).distinct()
-    kept = join_measured(df, saved(dropped), df[id_column] == F.col("_dropped"), "left_anti")
-    repeated = saved(found.groupBy(id_column).count().where("count > 1").select(F.col(id_column).alias("_again")))
-    if repeated.isEmpty():
+    """``df`` without near copies: of each group one row stays, that with the smallest id.
+
+    Rows are judged by their own text: those that share an id, or have none,
+    replace each other only within a group.
+    """
+    prints, distinct, linked = _linked(df, id_column, text, words_per_shingle, max_bits)
+    # A group's row is known by its id and fingerprint; rows without an id come last.
+    rank = F.struct(F.col("first").isNull(), "first", "fingerprint")
+    best = linked.join(distinct, "fingerprint").groupBy("component").agg(F.min_by("fingerprint", rank).alias("best"))
+    beaten = linked.join(best, "component").where("fingerprint != best").select("fingerprint", F.lit(True).alias("beaten"))
+    judged = saved(prints.join(distinct, "fingerprint").join(beaten, "fingerprint", "left")
+                   .select("id", "fingerprint", (F.col("beaten").isNull() & F.col("id").eqNullSafe(F.col("first"))).alias("stays")))
+    by_id = judged.groupBy("id").agg(F.count("*").alias("rows"), F.bool_or("stays").alias("stays"))
+    # Where an id stands for one row it decides; only the others' fingerprints are needed again.
+    settled = saved(by_id.where("rows > 1 or not stays").select(F.col("id").alias("_id"), (F.col("rows") > 1).alias("_several")))
+    own = F.col(id_column).cast("bigint").eqNullSafe(F.col("_id"))
+    kept = join_measured(df, settled, own, "left_anti")
+    several = saved(settled.where("_several"))
+    if several.isEmpty():
         return kept
-    again = kept[id_column].eqNullSafe(F.col("_again"))
-    return join_measured(kept, repeated, again, "left_anti").unionByName(
-        join_measured(kept, repeated, again, "left_semi").dropDuplicates([id_column]))
+    staying = saved(judged.where("stays").join(several, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+                    .select(F.col("id").alias("_id"), F.col("fingerprint").alias("_print")).distinct())
+    again = fingerprints(join_measured(df, several, own, "left_semi"), text, words_per_shingle, "_own_print")
+    again = join_measured(again, staying, own & (F.col("_own_print") == F.col("_print")), "left_semi")
+    return kept.unionByName(again.dropDuplicates([id_column, "_own_print"]).drop("_own_print"))

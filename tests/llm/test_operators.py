@@ -61,6 +61,14 @@ def test_near_duplicates_match_all_pairs(documents):
     assert sorted(kept) == sorted(set(group.values()))
 
 
+def test_only_near_copies_replace_each_other(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(60)) for _ in range(4))
+    rows = [(1, a), (1, b), (2, b), (3, c), (3, c), (3, d), (4, d), (None, a), (None, a + "\n"), (None, "x y z"), (None, "x y z"), (None, "u v w")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (3, c), (3, d), (None, "x y z"), (None, "u v w")], key=str)
+
+
 def test_trees_lose_no_link():
     rng = np.random.default_rng(1)
     centres = rng.integers(0, 2 ** 63, 300, np.uint64)

@@ -52,13 +52,22 @@ BASE_RULES = (
     # A greedy run of 24 or more is the same match as any run filtered by length, found faster.
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# What parts the lines of a key: white space, escaped line breaks as in JSON, and marks of quoting.
+_KEY_BREAK = r"""(?:\s|\\[rn]|[>"',])"""
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:"
+    # Up to the END line, unless the next line of this kind is another one.
+    r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+    # Without one: header fields, then Base64, of which short runs must end their line.
+    rf"|(?:{_KEY_BREAK}++(?:Proc-Type|DEK-Info):(?:(?!\\[rn])[^\r\n])*+)*+"
+    rf"(?:{_KEY_BREAK}++(?:[A-Za-z0-9+/]{{20,}}+=*+|[A-Za-z0-9+/]++=*+(?=[\r\n\\\"']|\Z)))*+)")
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("code_host", r"(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
-    Rule("url_login", r"://[^\s/:@]{1,80}:[^\s/:@]{1,80}@"),
+    Rule("url_login", r"://[^\s/:@]*+:[^\s/:@]++@"),
 )
 RULES = BASE_RULES + MORE_RULES
 

@@ -184,6 +184,20 @@ def test_secrets_match_plain_search(spark):
     assert [r.text for r in masked] == ["a [secret] b", None]
 
 
+def test_whole_keys_and_logins_are_masked(spark):
+    # Every key and login here is made up for the test.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = ["Ab3+/xYz" * 8, "Qr7Lm0Pk" * 8, "Zz9="]
+    whole = "\n".join([begin, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", "", *lines])
+    cases = {f"a {whole}\n{end} b": "a [secret] b", f"a {whole}\nb c": "a [secret]\nb c", f"a {whole}": "a [secret]",
+             '{"k": "' + "\\n".join([begin, *lines, end]) + '\\n"}': '{"k": "[secret]\\n"}',
+             " ".join([begin, *lines[:2], "and more"]): "[secret] and more", f"{begin} opens a key. {whole}\n{end}": "[secret] opens a key. [secret]",
+             "redis://:pw123@host": "redis[secret]host", f"https://me:{'q' * 300}@host/": "https[secret]host/",
+             f"https://{'q' * 300}:x@host/": "https[secret]host/", "http://host:80/a@b": "http://host:80/a@b"}
+    rows = secrets.mask_secrets(spark.createDataFrame([(t, t) for t in cases], "text string, was string")).collect()
+    assert {r.was: r.text for r in rows} == cases
+
+
 def test_best_matches_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [(i, rng.normal(0, 0.3, 12).round(1).tolist()) for i in range(300)]

@@ -136,10 +136,10 @@ def test_archive_round_trip(spark, tmp_path):
 
 def test_a_url_that_fills_several_index_files_hides_no_other(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "_BLOCK_LINES", 5)
-    urls = [None if i % 3 else f"http://{'az'[i % 2]}.example.com/{i}" for i in range(300)] + ["http://hot.example.com/"] * 300
+    urls = [None if i % 3 else f"http://{'az'[i % 2]}.example.com/{i}" for i in range(300)] + [f"http://hot{i % 7}.example.com/" for i in range(707)]
     pages = spark.createDataFrame([(i, url, "x") for i, url in enumerate(urls)], "page_id bigint, url string, html string")
     got = warc.archive_and_read(spark, pages, str(tmp_path)).select("page_id").collect()
-    assert sorted(r.page_id for r in got) == list(range(600))
+    assert sorted(r.page_id for r in got) == list(range(1007))
 
 
 def test_letters_marks_and_case_encode_as_the_library_does(vocabulary):

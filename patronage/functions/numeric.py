@@ -27,29 +27,34 @@ def round_half_even(col: Column | str, digits: int = 0) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
+_LARGEST = 1.7976931348623157e308
+
+
 def finite_or_null(col: Column | str) -> Column:
     """NaN and infinities become NULL (Spark treats NaN as larger than any number)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None)).otherwise(c)
+    return F.when(F.abs(c) <= F.lit(_LARGEST), c)
 
 
 # Decimal digits with an optional sign, dot and exponent. A plain cast would also read '5f' and '0x1p3'.
-_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+# The limits on digits keep every number that fits finite.
+_NUMBER = r"^\s*[+-]?(\d{1,200}(\.\d*)?|\.\d+)([eE][+-]?\d{1,2})?\s*$"
+_SPACE = " \t\n\x0b\f\r"
 
 
 def parse_number(col: Column | str) -> Column:
     """Text (or any type) to a finite double; unreadable values become NULL.
 
-    '1,25', '5f', 'abc' and 'NaN' are unreadable.
+    '1,25', '5f', 'abc', 'NaN' and exponents of three digits are unreadable.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return finite_or_null(F.when(F.rlike(c.cast("string"), F.lit(_NUMBER)), c.try_cast("double")))
+    return F.when(F.rlike(c.cast("string"), F.lit(_NUMBER)), c.try_cast("double"))
 
 
 def strip_space(col: Column | str) -> Column:
     """Text without white space (tabs and line ends included) around it."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c.cast("string"), r"^\s+|\s+$", "")
+    return F.btrim(c.cast("string"), F.lit(_SPACE))
 
 
 def exact_sum(col: Column | str, scale: int = MONEY_SCALE) -> Column:

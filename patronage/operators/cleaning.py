@@ -1,8 +1,8 @@
 """Conform, validate and clean transaction lines.
 
 ``clean_transactions`` chains the steps below in a fixed order. Every step
-is a projection or a filter, so Catalyst fuses them into one scan stage;
-the only shuffle is the final whole-row de-duplication, which hashes on
+works row by row, so Spark fuses them into one scan stage that reads each text
+field once (see ``computed_once``); the only shuffle is the final whole-row de-duplication, which hashes on
 all columns and therefore stays balanced even when one customer owns a
 large share of the lines.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from patronage.functions.headers import CANONICAL
 from patronage.functions.numeric import finite_or_null, parse_number, strip_space
+from patronage.functions.rows import computed_once
 from patronage.operators.conform import conform_columns
 
 # Date-time layouts tried in order when invoice dates arrive as text.
@@ -54,7 +55,8 @@ def validate_columns(df: DataFrame) -> None:
 
 
 def _numeric_id(c: Column) -> Column:
-    return strip_space(c).try_cast(_ID_DECIMAL)
+    # The cast skips white space itself.
+    return c.cast("string").try_cast(_ID_DECIMAL)
 
 
 def _is_integral_id(c: Column) -> Column:
@@ -135,7 +137,7 @@ def clean_timestamps(df: DataFrame, source: str = "invoice_ts", target: str = "i
     Impossible dates such as 2023-02-30 do not parse.
     """
     ts = parse_timestamp(F.col(source), df.schema[source].dataType, formats)
-    return df.withColumn(target, ts).where(F.col(target).isNotNull())
+    return computed_once(df, {target: ts}).where(F.col(target).isNotNull())
 
 
 def synthesize_invoices(df: DataFrame, customer: str = "customer_id",
@@ -162,7 +164,14 @@ def clean_quantities(df: DataFrame, column: str = "quantity") -> DataFrame:
     """Quantity as a double; missing or unreadable quantities become 1."""
     if column not in df.columns:
         return df.withColumn(column, F.lit(1.0))
-    return df.withColumn(column, F.coalesce(parse_number(F.col(column)), F.lit(1.0)))
+    return computed_once(df, {column: F.coalesce(_number(df, column), F.lit(1.0))})
+
+
+def _number(df: DataFrame, column: str) -> Column:
+    """A column as finite doubles: text is parsed, numbers are only converted."""
+    if isinstance(df.schema[column].dataType, T.NumericType):
+        return finite_or_null(F.col(column).cast("double"))
+    return parse_number(column)
 
 
 def derive_amounts(df: DataFrame) -> DataFrame:
@@ -175,20 +184,23 @@ def derive_amounts(df: DataFrame) -> DataFrame:
     """
     qty = F.col("quantity")
     if "total_price" in df.columns:
-        out = df.withColumn("total_price", parse_number(F.col("total_price")))
-        if "unit_price" in df.columns:
-            return out.withColumn("unit_price", parse_number(F.col("unit_price")))
+        given = [c for c in ("total_price", "unit_price") if c in df.columns]
+        out = computed_once(df, {c: _number(df, c) for c in given})
+        if "unit_price" in given:
+            return out
         divisor = F.when(qty == 0, F.lit(1.0)).otherwise(qty)
         return out.withColumn("unit_price", F.col("total_price") / divisor)
-    out = df.withColumn("unit_price", parse_number(F.col("unit_price")))
+    out = computed_once(df, {"unit_price": _number(df, "unit_price")})
     return out.withColumn("total_price", qty * F.col("unit_price"))
 
 
 def keep_positive_lines(df: DataFrame) -> DataFrame:
-    """Keep lines with quantity > 0 and total > 0 (NULL and NaN totals fail)."""
-    q = finite_or_null(F.col("quantity"))
-    t = finite_or_null(F.col("total_price"))
-    return df.where((q > 0) & (t > 0))
+    """Keep lines with quantity > 0 and total > 0 (NULL, NaN and infinite ones fail)."""
+    return df.where(_positive("quantity") & _positive("total_price"))
+
+
+def _positive(column: str) -> Column:
+    return (F.col(column) > 0) & (F.col(column) < F.lit(float("inf")))
 
 
 def fill_default_columns(df: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.functions.headers import normalise_header, plan_column_mapping
+from patronage.functions.rows import computed_once
 from patronage.operators import cleaning
 from patronage.operators.conform import conform_columns
 from patronage.sources import tables
@@ -68,3 +70,16 @@ def test_odd_sample_cleans(spark):
     assert (pdf["quantity"] > 0).all() and (pdf["total_price"] > 0).all()
     assert pdf["customer_id"].notna().all() and pdf["invoice_ts"].notna().all()
     assert not pdf["invoice_no"].str.upper().str.startswith("C").any()
+
+
+def test_each_text_field_is_parsed_once(spark, small_dir):
+    raw = tables.invoice_lines(spark, small_dir)
+    clean = cleaning.clean_transactions(raw, drop_columns=tables.LINEAGE_COLUMNS, id_type="bigint", check_rows=False)
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE(quantity") == 1 and plan.count("RLIKE(unit_price") == 1
+
+
+def test_computed_columns_keep_their_place(spark):
+    df = spark.createDataFrame([(1, "2", 3)], "`a.b` int, n string, c int")
+    out = computed_once(df, {"n": F.col("n").cast("int"), "new": F.lit(5)})
+    assert out.columns == ["a.b", "n", "c", "new"] and tuple(out.first()) == (1, 2, 3, 5)

@@ -37,6 +37,16 @@ def join_measured(rows: DataFrame, table: DataFrame, on: Column, how: str = "lef
     return rows.join(F.broadcast(table) if small else table, on, how)
 
 
+def labelled_sample(labels: DataFrame, label: str, size: int, id_column: str = "doc_id") -> DataFrame:
+    """At most ``size`` rows of ``labels``, half of them positive: those whose ids hash lowest.
+
+    Choosing before texts are joined keeps the documents where they are.
+    """
+    positive = F.col(label) > 0
+    halves = [labels.where(part).orderBy(F.xxhash64(id_column), id_column).limit(size // 2) for part in (positive, ~positive)]
+    return saved(halves[0].unionAll(halves[1]))
+
+
 def text_function(function: Callable[[pa.Array], pa.Array], returns: str, rows: int = 256) -> Callable[..., Column]:
     """A column function over Arrow arrays that Spark evaluates once per row, never duplicated by the optimizer.
 

@@ -1,6 +1,6 @@
 """Corpus jobs: each reads the tables it needs from ``data_dir`` and returns a DataFrame.
 
-Tables: ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic),
+Tables: ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic, quality),
 ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
 Vocabulary files are looked up in ``tokenizers``, by default the folder that
 ``TOKENIZER_DIR`` names.
@@ -13,13 +13,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import bpe, language, mixing, quality, secrets, simhash, token_counts, topk, toxicity, warc
-from patronage.llm.common import join_measured
+from patronage.llm import (bpe, language, mixing, phrases, quality, secrets, simhash, spelling, subwords, token_counts, topk, toxicity,
+                           warc)
+from patronage.llm.common import join_measured, labelled_sample
 from patronage.session import work_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 TOXIC_SCORE = 0.7
+GOOD_SCORE = 0.3
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -115,3 +117,24 @@ def word_piece_counts(spark: SparkSession, data_dir: str, tokenizers: str | None
     pieces = token_counts.vocabulary_pieces(vocabulary("byte_bpe_50k.json", tokenizers))
     counted = token_counts.count_pieces(table(spark, data_dir, "documents").select("doc_id", "text"), pieces).drop("text")
     return counted.select("doc_id", F.col("counts.words").alias("n_words"), F.col("counts.pieces").alias("n_pieces"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, from a model that never sees the held-out fifth of the labels."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = table(spark, data_dir, "labels").where(fold("doc_id", 5) != 0).select(F.col("doc_id").alias("_id"), "quality")
+    sample = labelled_sample(labels, "quality", subwords.SAMPLE_SIZE, "_id")
+    labelled = join_measured(documents, sample, F.col("doc_id") == F.col("_id"), "inner")
+    scored = subwords.score_quality(documents, subwords.fit(labelled)).drop("text")
+    return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
+
+
+def spelling_variants(documents: DataFrame) -> DataFrame:
+    """Words of the documents' texts with their near words, common form and root."""
+    return spelling.spelling_groups(spelling.vocabulary(documents))

@@ -33,7 +33,7 @@ SHARDS = 4
 UNDETERMINED = "und"
 # Text handled at a time, and phrases a task counts before it passes them on.
 _BLOCK = 2 << 20
-_COUNTED = 400_000
+_COUNTED = 300_000
 # Parts with at least this share of a language's words are broadcast: there are few, but in very many phrases.
 _COMMON_PART = 1e-4
 
@@ -130,7 +130,9 @@ def frequent_phrases(rows: DataFrame, support: int) -> DataFrame:
     ``rows`` has the columns language and text, neither of them null.
     """
     local = -(-support // SHARDS)
-    counted = rows.mapInArrow(_shard_counts, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
+    # Most phrases are rare. Repeats within a block are summed already, so rows go straight to the shuffle:
+    # a sum before it would hold and spill nearly all of them.
+    counted = rows.mapInArrow(_shard_counts, "key bigint, count bigint").repartition("key").groupBy("key").agg(F.sum("count").alias("count"))
     place = F.shiftright("key", _KEY_BITS)
     candidates = saved(counted.where(F.col("count") >= local).select(
         (place % LONGEST).cast("int").alias("shard"), F.col("key").bitwiseAND(F.lit((1 << _KEY_BITS) - 1)).alias("key")).distinct())
@@ -159,7 +161,7 @@ def frequent_phrases(rows: DataFrame, support: int) -> DataFrame:
                                pa.array(total.values(), pa.int64())], names=["language", "phrase", "words", "count"])
 
     return rows.mapInArrow(count, "language string, phrase string, words int, count bigint") \
-        .groupBy("language", "phrase", "words").agg(F.sum("count").alias("count")) \
+        .repartition("language", "phrase").groupBy("language", "phrase", "words").agg(F.sum("count").alias("count")) \
         .where(F.col("phrase").isNull() | (F.col("count") >= support))
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +43,3 @@ def scaled_features(customers: DataFrame, columns: Sequence[str] = ALL_COLUMNS,
             out.append(((e - F.lit(float(mean))) / F.lit(float(std))).alias(name))
     return customers.select(key, *keep, *out)
 
-
-def with_vector(features: DataFrame, columns: Sequence[str], output: str = "features") -> DataFrame:
-    """Add an MLlib vector column assembled from ``columns``."""
-    return VectorAssembler(inputCols=list(columns), outputCol=output).transform(features)

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.llm.common import text_function
+from patronage.llm.common import saved, text_function
 
 UNDETERMINED = "und"
 # Documents per language, and characters of each, used for training at most.
@@ -161,21 +161,23 @@ def train(texts: list[bytes], labels: list[str]) -> LanguageModel:
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel | None:
-    """Fit on a bounded sample, alike for every language; None if no row has both a text and a language."""
+    """Fit on a bounded sample, alike for every language; None if no row has both a text and a language.
+
+    Of each language's different texts, those with the lowest hashes are taken,
+    and of a long text a stretch that starts anywhere in it.
+    """
     rows = labelled.where(F.col(language).isNotNull() & (F.trim(text) != "")) \
-        .select(F.col(text).alias("text"), F.col(language).alias("lang"))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
+        .select(F.col(text).alias("text"), F.col(language).alias("lang"), F.xxhash64(text).alias("hash"))
+    turn = Window.partitionBy("lang").orderBy("hash")
+    chosen = saved(rows.select("lang", "hash").distinct().withColumn("turn", F.row_number().over(turn))
+                   .where(F.col("turn") <= SAMPLE_PER_LANGUAGE).drop("turn"))
+    start = F.pmod("hash", F.greatest(F.lit(1), F.char_length("text") - (SAMPLE_CHARACTERS - 1))) + 1
+    stretch = F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARACTERS))
+    sample = rows.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min(stretch).alias("text")).collect()
+    if not sample:
         return None
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, SAMPLE_PER_LANGUAGE / n)])
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    sample = rows.where(place < share[F.col("lang")]) \
-        .select(F.substring("text", 1, SAMPLE_CHARACTERS).cast("binary").alias("text"), "lang").collect()
-    if len({r["lang"] for r in sample}) < len(counts):
-        sample += [r for k in set(counts) - {r["lang"] for r in sample} for r in rows.where(F.col("lang") == k)
-                   .select(F.substring("text", 1, SAMPLE_CHARACTERS).cast("binary").alias("text"), "lang").limit(1).collect()]
     sample.sort(key=lambda r: (r["lang"], r["text"]))
-    return train([bytes(r["text"]) for r in sample], [r["lang"] for r in sample])
+    return train([r["text"].encode() for r in sample], [r["lang"] for r in sample])
 
 
 def identify_language(df: DataFrame, model: LanguageModel | None, text: str = "text", to: str = "language") -> DataFrame:

@@ -4,7 +4,8 @@ Each document gets word, symbol and repetition counts over its whole text and
 fails the base rule if it is very short or repeats itself. Failures are summed
 per host; a host's failure rates are shrunk towards all hosts' mean by a beta
 prior fitted to the hosts themselves, so a few bad pages do not condemn a
-small host. Documents of hosts that still fail too often are dropped with
+small host. Only the spread between hosts that chance does not explain counts
+for the prior. Documents of hosts that still fail too often are dropped with
 them. All of it is Spark SQL functions: repeated five-word windows are found
 by sorting each text's window hashes inside its row.
 """
@@ -22,6 +23,9 @@ WINDOW = 5
 SYMBOLS = r"[#*$%&|<>]"
 # A host is dropped when its shrunk failure rate on any rule is above this.
 WORST_RATE = 0.5
+# Documents that the prior counts as: the most when hosts differ no more than by chance, and never so few
+# that a page or two could condemn a host.
+LEAST_STRENGTH, MOST_STRENGTH = 5.0, 1000.0
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -81,15 +85,20 @@ def failures(c: Column) -> dict[str, Column]:
 def host_verdicts(judged: DataFrame, host: str, rules: list[str]) -> DataFrame:
     """Per host: documents, shrunk failure rate of each rule, and whether the host is kept."""
     hosts = saved(judged.groupBy(host).agg(F.count("*").alias("documents"), *[F.sum(F.col(r).cast("int")).alias(r) for r in rules]))
-    rate = {r: F.col(r) / F.col("documents") for r in rules}
-    prior = hosts.agg(*[f(rate[r]).alias(f"{k}_{r}") for r in rules for k, f in (("mean", F.avg), ("spread", F.var_pop))]).first()
-    out = hosts
+    size = F.col("documents")
+    prior = hosts.agg(F.count("*").alias("hosts"), F.sum(size).alias("all"), F.sum(size.cast("double") * size).alias("squares"),
+                      *[F.sum(value).alias(f"{k}_{r}") for r in rules
+                        for k, value in (("failed", F.col(r)), ("squares", F.col(r).cast("double") * F.col(r) / size))]).first()
+    out, total = hosts, prior["all"] or 1
     for r in rules:
-        mean, spread = prior[f"mean_{r}"] or 0.0, prior[f"spread_{r}"] or 0.0
-        # Method of moments; hosts that hardly differ get a strong prior, worth at most 1,000 documents.
-        strength = min(1000.0, max(1.0, mean * (1 - mean) / spread - 1)) if spread else 1000.0
+        mean = (prior[f"failed_{r}"] or 0) / total
+        chance = mean * (1 - mean)
+        # Method of moments: squared distances from the mean, weighted by documents, less what chance adds to them.
+        apart = (prior[f"squares_{r}"] or 0.0) - total * mean ** 2 - (prior["hosts"] - 1) * chance
+        shared = apart / (total - prior["squares"] / total) / chance if chance and prior["hosts"] > 1 else 0.0
+        strength = min(MOST_STRENGTH, max(LEAST_STRENGTH, 1 / shared - 1)) if shared > 0 else MOST_STRENGTH
         out = out.withColumn(f"rate_{r}", (F.col(r) + mean * strength) / (F.col("documents") + strength))
-    worst = F.greatest(*[F.col(f"rate_{r}") for r in rules])
+    worst = F.array_max(F.array(*[F.col(f"rate_{r}") for r in rules]))
     return out.select(host, "documents", *[f"rate_{r}" for r in rules], (worst <= WORST_RATE).alias("host_kept"))
 
 

@@ -1,7 +1,8 @@
 """Quality classifier over learned word and character n-gram vectors.
 
 Every word and every run of three to five characters inside a word, its edges
-included, hashes to one of a fixed number of vectors. A document is the mean of
+included, hashes to one of a fixed number of vectors; repeats of the word before
+share one. A document is the mean of
 its vectors over the whole text, and a softmax layer turns it into
 probabilities. Vectors and layer are trained together in numpy by stochastic
 gradient descent on a bounded sample. For scoring, the layer is applied to the
@@ -27,7 +28,7 @@ _BUCKET_BITS = 15
 _FACTORS = 8
 _GRAMS = (3, 4, 5)
 _EPOCHS = 12
-_RATE = 0.3
+_RATE = 1.0
 _PIECE = 1 << 17
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SPACE_OR_END = re.compile(r"\s|\Z")
@@ -58,7 +59,10 @@ def terms(text: str) -> Iterator[np.ndarray]:
             firsts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
             places = np.arange(len(letters)) - np.repeat(np.append(0, firsts), np.diff(np.concatenate([[0], firsts, [len(letters)]])))
             values = np.where(space, np.uint64(0), letters) * np.full(places.max() + 1, _MIX).cumprod()[places]
-            yield _buckets(np.add.reduceat(values, firsts) + lengths.astype(np.uint64))
+            words = np.add.reduceat(values, firsts) + lengths.astype(np.uint64)
+            # A word that repeats the one before it counts as a word of its own, whichever it is.
+            words[1:][words[1:] == words[:-1]] = 0
+            yield _buckets(words)
         start = end
 
 

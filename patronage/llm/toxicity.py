@@ -5,9 +5,9 @@ weight, each term has a small vector; the product of two terms' vectors is the
 weight of meeting them together, so an insult next to a group's name can count
 for more than the two apart, which a sum of single weights cannot express.
 
-``fit`` counts terms over a bounded sample of labelled documents with Spark,
-keeps those that tell the classes apart best and trains on the documents' few
-remaining terms. The model is a few thousand terms and is broadcast.
+``fit`` counts terms over a bounded sample of labelled documents with Spark and
+keeps the most frequent ones, whatever their labels: two words that mean nothing
+apart may mean much together. The model is a few thousand terms and is broadcast.
 """
 
 from __future__ import annotations
@@ -24,11 +24,19 @@ from pyspark.sql import functions as F
 from patronage.llm.common import REMEMBERED_WORDS, saved, text_function
 
 # Labelled documents used for training, and terms kept, at most.
-SAMPLE_SIZE = 10_000
-MOST_TERMS = 4_096
+SAMPLE_SIZE = 6_000
+MOST_TERMS = 8_192
 _FACTORS = 4
-_EPOCHS = 60
+_EPOCHS = 15
 _BATCH = 64
+_SHRINK_WEIGHTS = 0.03
+_SHRINK_VECTORS = 0.1
+# Squared gradients that every term starts with: the more, the less a few documents can move it.
+_SLOW_WEIGHTS = 30.0
+_SLOW_VECTORS = 10.0
+# One in so many sampled documents is kept from training, to set the scale of the scores.
+_KEPT_BACK = 5
+_LEAST_KEPT_BACK = 20
 _PREFIX = 5
 _WORD = re.compile(r"[^\W_]+")
 
@@ -92,7 +100,14 @@ def train(rows: list[list[int]], labels: np.ndarray, n_terms: int) -> tuple[floa
     # A last, constant term carries the bias; its vector stays zero.
     weights, vectors = np.zeros(n_terms + 1), random.normal(0, 0.01, (n_terms + 1, _FACTORS))
     vectors[-1] = 0
-    seen_w, seen_v = np.full(n_terms + 1, 1e-6), np.full((n_terms + 1, _FACTORS), 1e-6)
+    # Terms that tell the labels apart by themselves start with their log-odds, all others at zero.
+    toxic, clean = labels.sum(), (1 - labels).sum()
+    held = [np.bincount([t for r, label in zip(rows, labels) if label == kind for t in r], minlength=n_terms) for kind in (1, 0)]
+    rates = [(h + 0.5) / (n + 1) for h, n in zip(held, (toxic, clean))]
+    mean = (held[0] + held[1] + 0.5) / (len(labels) + 1)
+    apart = np.abs(rates[0] - rates[1]) / np.sqrt(mean * (1 - mean) * (1 / max(toxic, 1) + 1 / max(clean, 1)))
+    weights[:-1] = np.where(apart > 4, np.log(rates[0] / rates[1]), 0)
+    seen_w, seen_v = np.full(n_terms + 1, _SLOW_WEIGHTS), np.full((n_terms + 1, _FACTORS), _SLOW_VECTORS)
     rows = [np.array([*r, n_terms]) for r in rows]
     for _ in range(_EPOCHS):
         order = random.permutation(len(rows))
@@ -110,16 +125,40 @@ def train(rows: list[list[int]], labels: np.ndarray, n_terms: int) -> tuple[floa
             np.add.at(grad_w, ids, error)
             np.add.at(grad_v, ids, error[:, None] * (np.repeat(total, lengths, axis=0) - v))
             touched = np.unique(ids)
-            grad_w[touched] += 1e-3 * weights[touched]
-            grad_v[touched] += 1e-2 * vectors[touched]
+            grad_v[touched] += _SHRINK_VECTORS * vectors[touched]
             grad_v[-1] = 0
             seen_w += grad_w ** 2
             seen_v += grad_v ** 2
             weights -= 0.1 * grad_w / np.sqrt(seen_w)
+            # Terms that say nothing lose their weight again: chance gives them little, and no more than this.
+            slack = 0.1 * _SHRINK_WEIGHTS / np.sqrt(seen_w[touched])
+            slack[touched == n_terms] = 0
+            weights[touched] = np.sign(weights[touched]) * np.maximum(np.abs(weights[touched]) - slack, 0)
             vectors -= 0.02 * grad_v / np.sqrt(seen_v)
     return float(weights[-1]), weights[:-1], vectors[:-1]
 
 
+def calibrated(model: FactorizationMachine, rows: list[list[int]], labels: np.ndarray) -> FactorizationMachine:
+    """The model with its log-odds scaled and moved to fit documents that it was not trained on.
+
+    Without ``_LEAST_KEPT_BACK`` such documents of each label it stays as it is.
+    """
+    positive = int(labels.sum())
+    if min(positive, len(labels) - positive) < _LEAST_KEPT_BACK:
+        return model
+    margins = np.column_stack([[model.margin(r) for r in rows], np.ones(len(rows))])
+    # Slightly less than certain targets keep the scale finite where the labels are told apart without a mistake.
+    target = np.where(labels > 0, (positive + 1) / (positive + 2), 1 / (len(labels) - positive + 2))
+    line = np.array([1.0, 0.0])
+    for _ in range(100):
+        found = 1 / (1 + np.exp(-np.clip(margins @ line, -30, 30)))
+        bend = margins.T @ (margins * (found * (1 - found))[:, None]) + 1e-3 * np.eye(2)
+        move = np.linalg.solve(bend, margins.T @ (found - target))
+        line -= move * min(1, 1 / max(np.abs(move).max(), 1e-9))
+    scale = max(line[0], 1e-3)
+    return FactorizationMachine(model.numbers, scale * model.bias + line[1], scale * model.weights, np.sqrt(scale) * model.vectors)
+
+
 def sample_labels(labels: DataFrame, id_column: str = "doc_id", label: str = "toxic") -> DataFrame:
     """At most about ``SAMPLE_SIZE`` rows of ``labels``, half of each label, chosen by the hash of their id.
 
@@ -147,13 +186,8 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Factor
     share = F.when(F.col("label") == 1, SAMPLE_SIZE / 2 / max(sizes.get(1, 1), 1)).otherwise(SAMPLE_SIZE / 2 / max(sizes.get(0, 1), 1))
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
     sample = saved(chosen.select("label", text_function(batch, "array<bigint>")("text").alias("terms")))
-    toxic, clean = (max(1, sample.where(f"label = {n}").count()) for n in (1, 0))
-    counts = sample.select("label", F.explode("terms").alias("term")).groupBy("term") \
-        .agg(F.sum("label").alias("t"), F.count("*").alias("n")).where("n >= 3")
-    rate, other, mean = F.col("t") / toxic, (F.col("n") - F.col("t")) / clean, F.col("n") / (toxic + clean)
-    telling = F.abs(rate - other) / F.sqrt(mean * (1.0001 - mean) * (1 / toxic + 1 / clean))
-    # Terms as common in both classes as chance allows carry no signal.
-    kept = counts.where(telling > 4).orderBy(telling.desc(), "term").limit(MOST_TERMS)
+    kept = sample.select(F.explode("terms").alias("term")).groupBy("term").count().where("count >= 3") \
+        .orderBy(F.desc("count"), "term").limit(MOST_TERMS)
     numbers = {r["term"]: i for i, r in enumerate(kept.select("term").collect())}
     shared = sample.sparkSession.sparkContext.broadcast(numbers)
 
@@ -163,8 +197,12 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Factor
     data = sample.select("label", text_function(known, "array<int>")("terms").alias("found")).collect()
     if not data:
         return FactorizationMachine({}, 0.0, np.zeros(0), np.zeros((0, _FACTORS)))
-    labels = np.array([r["label"] for r in data], float)
-    return FactorizationMachine(numbers, *train([r["found"] for r in data], labels, len(numbers)))
+    data.sort(key=lambda r: (r["label"], r["found"]))
+    kept_back = data[::_KEPT_BACK] if len(data) >= 2 * _KEPT_BACK * _LEAST_KEPT_BACK else []
+    trained = [r for i, r in enumerate(data) if i % _KEPT_BACK] if kept_back else data
+    rows, labels = ([r["found"] for r in trained], np.array([r["label"] for r in trained], float))
+    model = FactorizationMachine(numbers, *train(rows, labels, len(numbers)))
+    return calibrated(model, [r["found"] for r in kept_back], np.array([r["label"] for r in kept_back], float))
 
 
 def score_toxicity(df: DataFrame, model: FactorizationMachine, text: str = "text", to: str = "score") -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.llm import bloom, jobs, phrases, spelling, subwords
+from patronage.llm import bloom, jobs, language, phrases, quality, spelling, subwords, toxicity
 
 
 def brute_collocations(documents, support, most):
@@ -144,3 +144,49 @@ def test_quality_learns_from_parts_of_words(spark):
     assert good > 0.7 > 0.3 > bad and null == blank and 0 <= long <= 1
     assert model.probability("é" * 300_000) == model.probability("é" * 300_000)
     assert subwords.fit(df.limit(0)).probability("any") == 0.5
+
+
+def test_toxicity_of_two_words_that_are_harmless_apart(spark):
+    rng = random.Random(0)
+
+    def made_up(kind):
+        words = rng.sample([f"plain{i}" for i in range(300)], 25) + [["river", "stone"], ["river"], ["stone"], []][kind]
+        return " ".join(rng.sample(words, len(words))), int(kind == 0)
+
+    rows = spark.createDataFrame([made_up(0 if i % 2 else 1 + i // 2 % 3) for i in range(3000)], "text string, toxic int")
+    model = toxicity.fit(rows)
+    scores = [[model.score(made_up(kind)[0]) for _ in range(200)] for kind in range(4)]
+    assert np.mean(np.array(scores[0]) >= 0.7) > 0.9
+    assert np.mean(np.array(scores[1:]) >= 0.7) < 0.05
+
+
+def test_small_hosts_are_judged_by_the_others_and_large_ones_by_themselves(spark):
+    rng = random.Random(1)
+    good, bad = "a plain text of some more than ten words, as most of these hosts have it", "& * % | a text with signs * & in place of words % | & *"
+    pages = [(f"small{i}", bad if i % 5 == 0 else good) for i in range(400)] + [("large", bad if i % 10 else good) for i in range(60)]
+    df = spark.createDataFrame([(i, *page) for i, page in enumerate(rng.sample(pages, len(pages)))], "doc_id int, source string, text string")
+    kept = {r.source: r.kept for r in quality.quality_verdicts(df).join(df, "doc_id").select("source", "kept").collect()}
+    assert not kept.pop("large") and all(kept.values())
+
+
+def test_host_rates_match_a_direct_calculation(spark):
+    hosts = {"a": (40, 20), "b": (60, 15), "c": (5, 1), "d": (1, 1), None: (20, 6)}
+    rows = [(host, i < failed) for host, (n, failed) in hosts.items() for i in range(n)]
+    got = quality.host_verdicts(spark.createDataFrame(rows, "host string, rule boolean"), "host", ["rule"]).collect()
+    n, x = (np.array([h[i] for h in hosts.values()], float) for i in (0, 1))
+    mean = x.sum() / n.sum()
+    between = ((n * (x / n - mean) ** 2).sum() - (len(n) - 1) * mean * (1 - mean)) / (n.sum() - (n ** 2).sum() / n.sum())
+    strength = mean * (1 - mean) / between - 1
+    for row in got:
+        size, failed = hosts[row["host"]]
+        assert row["rate_rule"] == pytest.approx((failed + mean * strength) / (size + strength))
+
+
+def test_languages_are_learnt_from_all_parts_of_a_text(spark):
+    rng = random.Random(2)
+    # Made-up texts: every one opens with the same long notice, and only the rest is in its language.
+    words = {"en": ["the", "with", "they", "wood"], "de": ["über", "schön", "zwei", "ich"]}
+    rows = [("notice " * 200 + " ".join(rng.choices(words[lang], k=2000)), lang) for lang in words for _ in range(30)]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    found = model.probabilities([" ".join(rng.choices(words[lang], k=50)).encode() for lang in model.languages]).argmax(axis=1)
+    assert found.tolist() == [0, 1]

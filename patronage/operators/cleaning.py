@@ -140,6 +140,13 @@ def clean_timestamps(df: DataFrame, source: str = "invoice_ts", target: str = "i
     return computed_once(df, {target: ts}).where(F.col(target).isNotNull())
 
 
+def unreadable_dates(df: DataFrame, source: str, by: Sequence[str],
+                     formats: Sequence[str] = DEFAULT_TIMESTAMP_FORMATS) -> DataFrame:
+    """Per group ``by``: lines, and those that ``clean_timestamps`` drops because their date fits no layout."""
+    ts = parse_timestamp(F.col(source), df.schema[source].dataType, formats)
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("lines"), F.count_if(ts.isNull()).alias("unreadable"))
+
+
 def synthesize_invoices(df: DataFrame, customer: str = "customer_id",
                         ts: str = "invoice_ts", target: str = "invoice_no") -> DataFrame:
     """When there is no invoice column, one invoice per customer and day: ORD-<id>-<yyyyMMdd>."""

@@ -10,6 +10,7 @@ receipts name their columns in their own way.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from patronage.operators.scoring import score_customers
 from patronage.plans.customer_table import build_customer_table, customer_features
 from patronage.session import work_path
 from patronage.streaming.incremental import IncrementalLoad
-from patronage.sources import sinks, tables
+from patronage.sources import delimited, sinks, tables
 from patronage.sources.tables import LINEAGE_COLUMNS
 
 
@@ -33,6 +34,11 @@ WEB_COLUMNS = {"sku": "stock_code", "item": "description", "order_id": "invoice_
                "order_date": "invoice_ts", "units": "quantity", "amount_paid": "total_price", "market": "country"}
 WEB_TIMES = ("M/d/yyyy H:mm",)
 
+# The marketplace's headers, and the date layouts that its sellers use.
+MARKET_COLUMNS = {"orderid": "invoice_no", "productid": "stock_code", "productname": "description", "qty": "quantity",
+                  "orderdate": "invoice_ts", "linetotal": "total_price", "custid": "customer_id", "nation": "country"}
+MARKET_TIMES = ("d.M.yyyy H:mm", "d/M/yyyy H:mm", "d MMM yyyy H:mm", "yyyy-MM-dd'T'HH:mm:ss")
+
 
 # ---------------------------------------------------------------- clean lines
 
@@ -59,6 +65,17 @@ def clean_web_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(tables.web_orders(spark, data_dir), WEB_COLUMNS, timestamp_formats=WEB_TIMES)
 
 
+def market_sales_lines(spark: SparkSession, folder: str, formats: Sequence[str] = MARKET_TIMES) -> DataFrame:
+    """Clean lines of the marketplace sellers' CSV exports in ``folder``, written and read back.
+
+    Also writes how many lines of each seller have a customer but no readable date.
+    """
+    raw = delimited.blank_to_null(delimited.read_delimited(spark, folder))
+    materialise(cleaning.unreadable_dates(raw.where("custid IS NOT NULL"), "orderdate", ["seller"], formats), "market_unreadable_dates")
+    lines = cleaning.clean_transactions(raw, MARKET_COLUMNS, timestamp_formats=formats)
+    return materialise(lines.select("seller", *[c for c in lines.columns if c != "seller"]), "market_lines")
+
+
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write to a fresh folder under the shared work folder and read it back."""
     spark = df.sparkSession
@@ -178,7 +195,8 @@ def score_partner_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def clv_backtest(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
     """Lifetime value as predicted ``days`` ago against what those customers then spent, per segment."""
     lines = clean_transactions(spark, data_dir)
-    cutoff = F.lit(lines.agg(F.max("invoice_ts")).first()[0] - dt.timedelta(days=days)).cast("timestamp_ntz")
+    # As text, so that no time zone moves it.
+    cutoff = F.lit(str(lines.agg(F.max("invoice_ts")).first()[0] - dt.timedelta(days=days))).cast("timestamp_ntz")
     predicted = build_customer_table(lines.where(F.col("invoice_ts") <= cutoff))
     outcomes = history.actual_revenue(predicted, lines.where(F.col("invoice_ts") > cutoff))
     return history.prediction_quality(materialise(outcomes, "clv_outcomes"))

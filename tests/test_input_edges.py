@@ -66,3 +66,19 @@ def test_text_ids_stop_a_numeric_load_before_it_writes(spark, tmp_path):
     with pytest.raises(cleaning.TransactionError, match="AB1"):
         load.run(raw)
     assert load.loaded_files().isEmpty()
+
+
+def test_cells_with_line_breaks_stay_whole(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('customer_id,description\n1,"two\nlines, ""quoted"""\n2,plain\n')
+    (tmp_path / "b.csv").write_bytes('customer_id,description\n3,"caf\xe9"\n4,"x\r\ny"\n'.encode("latin-1"))
+    (tmp_path / "c.csv").write_text('customer_id,description\n5,"no, break"\n')
+    breaks = {path[-5:]: found for path, *_, found in delimited.file_dialects(spark, delimited.list_files(spark, str(tmp_path), [".csv"]))}
+    assert breaks == {"a.csv": True, "b.csv": True, "c.csv": False}
+    assert {tuple(r) for r in delimited.read_delimited(spark, str(tmp_path)).collect()} == {
+        ("1", 'two\nlines, "quoted"'), ("2", "plain"), ("3", "caf\xe9"), ("4", "x\r\ny"), ("5", "no, break")}
+
+
+def test_unreadable_dates_are_counted(spark):
+    df = spark.createDataFrame([("a", "31.12.2023 14:05"), ("a", "31.02.2024 10:00"), ("b", None), ("b", "1 Dec 2023 9:05")], "seller string, day string")
+    got = cleaning.unreadable_dates(df, "day", ["seller"], ("d.M.yyyy H:mm", "d MMM yyyy H:mm"))
+    assert {tuple(r) for r in got.collect()} == {("a", 2, 1), ("b", 2, 1)}

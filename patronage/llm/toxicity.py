@@ -7,7 +7,7 @@ for more than the two apart, which a sum of single weights cannot express.
 
 ``fit`` counts terms over a bounded sample of labelled documents with Spark and
 keeps the most frequent ones, whatever their labels: two words that mean nothing
-apart may mean much together. The model is a few thousand terms and is broadcast.
+apart may mean much together. The model is at most 65,536 terms and is broadcast.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from patronage.llm.common import REMEMBERED_WORDS, saved, text_function
 
 # Labelled documents used for training, and terms kept, at most.
 SAMPLE_SIZE = 6_000
-MOST_TERMS = 8_192
+MOST_TERMS = 65_536
 _FACTORS = 4
 _EPOCHS = 15
 _BATCH = 64

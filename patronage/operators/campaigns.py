@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.numeric import exact_sum, round_half_even, strip_space
+from patronage.operators.ranking import rank_columns
 from patronage.operators.scoring import RISK_SEGMENTS
 
 # The three standing campaigns, in priority order.
@@ -59,6 +60,26 @@ def playbook_channels(playbook: DataFrame) -> DataFrame:
         strip_space("_ch").alias("channel"))
 
 
+def campaign_contacts(customers: DataFrame, rules: DataFrame) -> DataFrame:
+    """Whom to reach through each channel: one row per customer and channel of their segment's rule.
+
+    Segments without a rule follow the catch-all rule. ``place`` orders a
+    channel's customers by predicted value, highest first, then by id. Of rules
+    that repeat a segment, the first by position counts.
+    """
+    named = F.array_distinct(F.transform(F.split("channels", ","), strip_space))
+    named = F.filter(F.coalesce(named, F.array().cast("array<string>")), lambda c: c != "")
+    rule = F.struct("position", "strategy", "priority", named.alias("channels"))
+    first = rules.groupBy("segment").agg(F.min(rule).alias("rule"))
+    catch_all = first.where(F.col("segment") == CATCH_ALL_SEGMENT).select("rule").scalar()
+    reached = customers.select("customer_id", "segment", "predicted_clv").join(first, "segment", "left") \
+        .withColumn("rule", F.coalesce("rule", catch_all)) \
+        .select("customer_id", "segment", "predicted_clv", "rule.strategy", "rule.priority", F.explode("rule.channels").alias("channel"))
+    # Ranks ascend, so the value is turned round.
+    ranked = rank_columns(reached.withColumn("_worth", F.lit(0.0) - F.col("predicted_clv")), ["_worth"], "customer_id", within=["channel"])
+    return ranked.select("channel", F.col("_worth_row").alias("place"), "customer_id", "segment", "predicted_clv", "strategy", "priority")
+
+
 def priority_actions(customers: DataFrame) -> DataFrame:
     """Customers and total CLV for the three standing campaigns; empty segments show 0."""
     spark = customers.sparkSession

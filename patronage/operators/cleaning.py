@@ -106,13 +106,15 @@ def clean_customer_ids(df: DataFrame, column: str = "customer_id",
     kept = df.where(F.col(column).isNotNull())
     if id_type is None:
         id_type = "bigint" if customer_ids_are_numeric(kept, column) else "string"
+    return kept.withColumn(column, typed_id(df, column, id_type))
+
+
+def typed_id(df: DataFrame, column: str, id_type: str) -> Column:
+    """The customer id as ``id_type``: a bigint, or text without white space around it."""
     c = F.col(column)
-    if id_type == "bigint":
-        typed = c.cast("bigint") if isinstance(df.schema[column].dataType, T.IntegralType) \
-            else _numeric_id(c).cast("bigint")
-    else:
-        typed = strip_space(c)
-    return kept.withColumn(column, typed)
+    if id_type != "bigint":
+        return strip_space(c)
+    return c.cast("bigint") if isinstance(df.schema[column].dataType, T.IntegralType) else _numeric_id(c).cast("bigint")
 
 
 def parse_timestamp(c: Column, dtype: T.DataType,
@@ -203,10 +205,11 @@ def derive_amounts(df: DataFrame) -> DataFrame:
 
 def keep_positive_lines(df: DataFrame) -> DataFrame:
     """Keep lines with quantity > 0 and total > 0 (NULL, NaN and infinite ones fail)."""
-    return df.where(_positive("quantity") & _positive("total_price"))
+    return df.where(is_positive("quantity") & is_positive("total_price"))
 
 
-def _positive(column: str) -> Column:
+def is_positive(column: str) -> Column:
+    """Whether a number is above zero and finite."""
     return (F.col(column) > 0) & (F.col(column) < F.lit(float("inf")))
 
 

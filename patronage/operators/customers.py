@@ -116,7 +116,7 @@ def p_alive_expr(recency: Column, gap: Column) -> Column:
 def add_clv(customers: DataFrame, margin: float = DEFAULT_MARGIN,
             horizon_months: int = DEFAULT_HORIZON_MONTHS,
             replace_zero_gap: bool = False,
-            max_frequency: int | None = None) -> DataFrame:
+            max_frequency: int | Column | None = None) -> DataFrame:
     """Add p_alive, predicted_clv, predicted_profit and historical_value.
 
     expected orders = min(365 / max(1, gap) x horizon / 12, 2 x the highest
@@ -124,7 +124,8 @@ def add_clv(customers: DataFrame, margin: float = DEFAULT_MARGIN,
     orders x p_alive); profit = round2(CLV x margin) from the rounded CLV.
     With ``replace_zero_gap`` a gap of 0 becomes the median gap (or 30 if
     that is 0), for customer tables whose gaps were computed elsewhere.
-    ``max_frequency``, when the caller already knows it, saves a pass.
+    ``max_frequency``, when the caller already knows it, saves a pass; as a
+    column it may differ between groups of customers.
     """
     gap = F.col("inter_purchase_days")
     if replace_zero_gap:
@@ -132,7 +133,7 @@ def add_clv(customers: DataFrame, margin: float = DEFAULT_MARGIN,
                                  {"median": 0.5}).scalar()
         fill = F.when(median == 0, F.lit(30.0)).otherwise(median)
         gap = F.when(gap == 0, fill).otherwise(gap)
-    max_freq = (F.lit(int(max_frequency)) if max_frequency is not None
+    max_freq = (F.lit(max_frequency) if max_frequency is not None
                 else customers.select(F.max("frequency")).scalar())
     p_alive = p_alive_expr(F.col("recency").cast("double"), gap)
     orders = F.least(F.lit(365.0) / F.greatest(F.lit(1.0), gap) * F.lit(horizon_months / 12.0),

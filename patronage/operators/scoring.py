@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ RISK_SEGMENTS = ("At Risk", "Hibernating")
 
 
 def add_rank_columns(customers: DataFrame, measures=("recency", "frequency", "monetary"),
-                     key: str = "customer_id", n: int | None = None) -> DataFrame:
+                     key: str = "customer_id", n: int | None = None, within: Sequence[str] = ()) -> DataFrame:
     """Row number and average rank per measure (``{m}_row``, ``{m}_avg_rank``), all in one pass."""
-    return rank_columns(customers, measures, key, n)
+    return rank_columns(customers, measures, key, n, within=within)
 
 
 def bucket_expr(row: Column, n: Column, bins: int = DEFAULT_BINS) -> Column:
@@ -63,14 +65,19 @@ def segment_expr(r: Column, f: Column, m: Column, frequency: Column) -> Column:
             .otherwise("Hibernating"))
 
 
-def score_customers(customers: DataFrame, bins: int = DEFAULT_BINS, n: int | None = None) -> DataFrame:
+def score_customers(customers: DataFrame, bins: int = DEFAULT_BINS, n: int | None = None,
+                    within: Sequence[str] = ()) -> DataFrame:
     """Add health_score, r/f/m scores, rfm_score and segment to a customer frame with p_alive.
 
     ``n``, the number of customers when the caller already knows it, saves a pass.
+    With ``within``, customers are scored among those that share these columns.
     """
     n_rows = customers.count() if n is None else n
-    ranked = add_rank_columns(customers, n=n_rows)
+    ranked = add_rank_columns(customers, n=n_rows, within=within)
     n = F.lit(n_rows)
+    if within:
+        ranked = ranked.join(customers.groupBy(*within).agg(F.count("*").alias("_group_row")), [*within])
+        n = F.col("_group_row")
     p_alive = F.col("p_alive") if "p_alive" in customers.columns else None
     r = F.lit(bins + 1) - bucket_expr(F.col("recency_row"), n, bins)
     out = (ranked

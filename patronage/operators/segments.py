@@ -265,3 +265,17 @@ def customer_map(customers: DataFrame) -> DataFrame:
         "customer_id", "frequency", "monetary", "recency", "predicted_clv", "segment",
         F.log10(F.col("frequency").cast("double")).alias("log_frequency"),
         F.log10("monetary").alias("log_monetary"))
+
+
+def compare_groups(customers: DataFrame, by: str) -> DataFrame:
+    """Customers, revenue, value, health and value at risk per group ``by``, the most valuable group first.
+
+    One row per group passes through the window that numbers them.
+    """
+    at_risk = F.col("segment").isin(*RISK_SEGMENTS)
+    report = customers.groupBy(by).agg(
+        F.count("*").alias("customers"), exact_sum("monetary").alias("revenue"), exact_sum("predicted_clv").alias("total_clv"),
+        F.avg("health_score").alias("mean_health"), F.count_if(F.col("segment") == "Champions").alias("champions"),
+        F.count_if(at_risk).alias("risk_customers"),
+        exact_sum(F.when(at_risk, F.col("predicted_clv")).otherwise(0.0)).alias("risk_clv"))
+    return report.withColumn("position", F.row_number().over(Window.orderBy(F.desc("total_clv"), by)))

@@ -58,3 +58,23 @@ def build_customer_table(clean_lines: DataFrame, snapshot=None, margin: float =
     valued = add_clv(features, margin, horizon_months, max_frequency=max_frequency)
     scored = score_customers(valued, bins, n=n)
     return scored.select(*CUSTOMER_COLUMNS)
+
+
+def build_customer_tables(clean_lines: DataFrame, by: str) -> DataFrame:
+    """A customer table for every value of ``by`` (a shop, a brand), each as if the others did not exist.
+
+    Snapshot, highest frequency, ranks and scores come from the group alone; a
+    customer of two groups has a row in each. Lines without a value form one
+    group. All groups are worked out together, so their number does not matter.
+    """
+    ensure_checkpoint_dir(clean_lines.sparkSession)
+    # Structs compare equal where their fields are null, so that group takes part in joins like any other.
+    keyed = clean_lines.withColumn("customer_id", F.struct(F.struct(F.col(by).alias("name")).alias("group"), F.col("customer_id").alias("id")))
+    agg = purchase_aggregates(keyed).checkpoint()
+    groups = agg.groupBy(F.col("customer_id.group").alias("_group")).agg(
+        F.max("frequency").alias("_most"), (F.max("last_purchase") + F.expr("INTERVAL 1 DAY")).alias("_snapshot")).checkpoint()
+    dated = agg.join(groups, F.col("customer_id.group") == F.col("_group"))
+    features = purchase_cadence(rfm_base(keyed, F.col("_snapshot"), aggregates=dated)) \
+        .withColumn("_group", F.col("customer_id.group")).withColumn("customer_id", F.col("customer_id.id"))
+    valued = add_clv(features.join(groups, "_group"), max_frequency=F.col("_most"))
+    return score_customers(valued, within=["_group"]).select(F.col("_group.name").alias(by), *CUSTOMER_COLUMNS)

@@ -15,11 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators import campaigns, cleaning, history, quality, segments, timeline
+from patronage.operators import campaigns, cleaning, history, quality, rejects, segments, timeline
 from patronage.operators.conform import alias_report, fuzzy_report
 from patronage.operators.customers import AGGREGATES, add_clv, modal_countries
 from patronage.operators.scoring import score_customers
-from patronage.plans.customer_table import build_customer_table, customer_features
+from patronage.plans.customer_table import build_customer_table, build_customer_tables, customer_features
 from patronage.session import work_path
 from patronage.streaming.incremental import IncrementalLoad
 from patronage.sources import delimited, sinks, tables
@@ -89,6 +89,13 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialise(clean_invoice_lines(spark, data_dir), "clean_lines")
 
 
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per export file and reason for which cleaning drops them; writes the dropped lines as they came."""
+    judged = rejects.judged_lines(tables.invoice_lines(spark, data_dir), LINEAGE_COLUMNS, timestamp_formats=INVOICE_TIMES)
+    dropped, kept = rejects.split_lines(judged, landed="received_at", file="source_file")
+    return rejects.reasons_by_file(materialise(dropped, "rejected_lines"), kept, "source_file")
+
+
 def clean_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice lines with a customer; ids typed as bigint when all are whole numbers, else trimmed text."""
     return cleaning.clean_customer_ids(tables.invoice_lines(spark, data_dir))
@@ -202,6 +209,13 @@ def clv_backtest(spark: SparkSession, data_dir: str, days: int = 365) -> DataFra
     return history.prediction_quality(materialise(outcomes, "clv_outcomes"))
 
 
+def shop_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain's shops compared, each with its customers scored among themselves; writes every shop's customer table."""
+    customers = build_customer_tables(clean_receipt_lines(spark, data_dir), by="store_code")
+    written = sinks.write_lists(customers, work_path(spark, "shop_customers"), by="store_code", order="customer_id")
+    return segments.compare_groups(written, "store_code")
+
+
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who moved from each segment to each other one, month by month."""
     totals = materialise(history.monthly_totals(clean_transactions(spark, data_dir)), "monthly_totals")
@@ -372,6 +386,12 @@ def playbook_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.playbook_channels(marketing_playbook(spark, data_dir))
 
 
+def campaign_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contact lists: the customers to reach through each channel, most valuable first, written as one list per channel."""
+    contacts = campaigns.campaign_contacts(customer_table(spark, data_dir), tables.playbook_rules(spark, data_dir))
+    return sinks.write_lists(contacts, work_path(spark, "contact_lists"), by="channel", order="place")
+
+
 def campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extra revenue, cost, profit, ROI and retained customers per campaign plan."""
     return campaigns.campaign_roi(customer_table(spark, data_dir),

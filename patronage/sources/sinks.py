@@ -43,3 +43,10 @@ def export_columns(customers: DataFrame, path: str, columns: Sequence[str] = RFM
     narrow = customers.select(*columns)
     write_csv(narrow, path)
     return read_csv_like(customers.sparkSession, path, narrow)
+
+
+def write_lists(df: DataFrame, path: str, by: str, order: str) -> DataFrame:
+    """Write one Parquet folder per value of ``by``, its rows in ``order`` over files of even size; return them read back."""
+    (df.repartitionByRange(by, order).sortWithinPartitions(by, order)
+     .write.mode("errorifexists").partitionBy(by).parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

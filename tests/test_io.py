@@ -166,3 +166,19 @@ def test_streams_count_late_and_resent_rows_once(spark):
     totals = run_stream(CustomerTotalsStream(spark, tempfile.mkdtemp(prefix="stream-"), buckets=4), stream)
     got = {r["customer_id"]: (r["frequency"], r["monetary"]) for r in totals.collect()}
     assert got == {10: (2, 12.0), 11: (1, 3.0), 12: (1, 9.0)}
+
+
+def test_customer_totals_survive_a_stop_while_a_batch_is_written(spark, tmp_path):
+    # Made-up drops: one file each, the last one empty after cleaning.
+    drops = [_raw(spark, [r for r in LINES if r[8] == f]) for f in ("f1", "f2", "f3")] + [_raw(spark, LINES[-1:])]
+    job = CustomerTotalsStream(spark, str(tmp_path), buckets=2, full_every=2)
+    assert job.result() is None
+    expected = [{10: 2.0, 11: 3.0}, {10: 12.0, 11: 3.0}, {10: 12.0, 11: 3.0, 12: 9.0}, {10: 12.0, 11: 3.0, 12: 9.0}]
+    for number, drop in enumerate(drops):
+        job.handle(drop, number)
+        # The stop: lines are stored, but the batch's own result is not finished.
+        os.rename(tmp_path / "result" / f"batch={number}" / "_SUCCESS", tmp_path / f"unfinished-{number}")
+        before = job.result()
+        assert number == 0 or {r["customer_id"]: r["monetary"] for r in before.collect()} == expected[number - 1]
+        job.handle(drop, number)
+        assert {r["customer_id"]: r["monetary"] for r in job.result().collect()} == expected[number]

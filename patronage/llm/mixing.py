@@ -77,14 +77,15 @@ def mixing_plan(sized: DataFrame, weights: tuple[float, ...], budget: float, mos
                     .withColumn("copies", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
                     .withColumn("extra", F.col("target") - F.col("copies") * F.col("source_size")))
     return saved(targets.join(thresholds(sized, targets), "_source", "left")
-                 .select(F.col("_source").alias("_key"), "source_size", "target", "copies", "edge", "with_edge"))
+                 .select(F.col("_source").alias("_key"), F.struct("source_size", "target", "copies", "edge", "with_edge").alias("_plan")))
 
 
 def _apply(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """``rows`` with their source's plan and ``_times``, how often the mix takes them."""
-    again = (F.col("_place") < F.col("edge")) | ((F.col("_place") == F.col("edge")) & F.col("with_edge"))
+    edge = F.col("_plan.edge")
+    again = (F.col("_place") < edge) | ((F.col("_place") == edge) & F.col("_plan.with_edge"))
     return join_measured(rows, plan, F.col("_source") == F.col("_key"), "inner") \
-        .withColumn("_times", (F.col("copies") + F.coalesce(again, F.lit(False)).cast("int")).cast("int"))
+        .withColumn("_times", (F.col("_plan.copies") + F.coalesce(again, F.lit(False)).cast("int")).cast("int"))
 
 
 def mixing_report(df: DataFrame, weights: tuple[float, ...], budget: float, most: float = 2.0,
@@ -92,13 +93,13 @@ def mixing_report(df: DataFrame, weights: tuple[float, ...], budget: float, most
     """Per document: its id, size in words, its source's size and target, and the words the mix takes from it.
 
     Null texts have size 0 and null sources form one source, last in order.
-    Rows that repeat an id share a place and are taken together. An empty
-    table gives no rows.
+    Rows that repeat an id share a place and are taken together, and so are
+    those without an id. An empty table gives no rows.
     """
     rows = df.select(F.col(id_column), F.col(text), F.col(source))
     sized = saved(sized_documents(rows, id_column, text, source).select(id_column, "_source", "_size", "_place"))
     return _apply(sized, mixing_plan(sized, weights, budget, most)).select(
-        id_column, F.col("_size").alias("size"), "source_size", "target", (F.col("_size") * F.col("_times")).alias("taken"))
+        id_column, F.col("_size").alias("size"), "_plan.source_size", "_plan.target", (F.col("_size") * F.col("_times")).alias("taken"))
 
 
 def mixed(df: DataFrame, weights: tuple[float, ...], budget: float, most: float = 2.0,
@@ -106,8 +107,10 @@ def mixed(df: DataFrame, weights: tuple[float, ...], budget: float, most: float
     """``df`` as the mix takes it: each document as many times as its source's plan says, possibly not at all.
 
     Texts stay in place: only ids, sizes and sources are saved to find the plan.
+    Other columns may have any names.
     """
-    sized = sized_documents(df, id_column, text, source)
+    rows = df.select(F.struct("*").alias("_row"))
+    sized = sized_documents(rows, f"_row.{id_column}", f"_row.{text}", f"_row.{source}")
     plan = mixing_plan(saved(sized.select("_source", "_size", "_place")), weights, budget, most)
     taken = _apply(sized, plan).where("_times > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*df.columns)
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("_row.*")

@@ -7,23 +7,30 @@ adders), which gives the scores of all rows of the block as slices again. The
 best rows are then found from the most significant slice downward; rows still
 tied at the boundary are settled by id.
 
-Queries and index blocks meet in groups of bounded size: every block of
-queries is sent to every block of rows once, and only the best few of each
-meeting go on to the final ranking.
+Queries are written to the shared work folder once. The task that holds a block
+of rows builds its slices once and reads the queries from there, part by part,
+so neither rows nor queries are copied for each other in a shuffle. Only the
+best few rows of a block for each query go on to the final ranking.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.llm.common import saved
+from patronage.session import work_path
 
 _BLOCK_ROWS = 8_192
-_BLOCK_QUERIES = 128
+_LEAST_ROWS = 512
+_QUERIES_READ = 1_024
 
 
 def quantised(df: DataFrame, vector: str, scale: int) -> DataFrame:
@@ -98,36 +105,46 @@ def _positions(bitmap: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
 
 
-def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-                 k: int) -> pd.DataFrame:
-    """The k best rows of one block for each query, itself excluded."""
+def search_block(ids: np.ndarray, vectors: np.ndarray, asked: Iterable[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[pa.RecordBatch]:
+    """For each part (ids, vectors) of the queries, the k best rows of one block for each query, itself excluded."""
     index, _ = slices(vectors)
     every = np.packbits(np.arange(index.shape[2] * 64) < len(ids), bitorder="little").view(np.uint64)
-    found = []
-    for query_id, query in zip(query_ids, queries):
-        own = np.zeros(index.shape[2] * 64, bool)
-        own[:len(ids)] = ids == query_id
-        allowed = every & ~np.packbits(own, bitorder="little").view(np.uint64)
-        rows = _positions(best_rows(added(index, query), allowed, k))
-        scores = vectors[rows] @ query
-        order = np.lexsort((ids[rows], -scores))[:k]
-        found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows[order]], "score": scores[order]}))
-    return pd.concat(found)
-
-
-def _blocks(df: DataFrame, id_column: str, vector: str, rows: int, width: int) -> DataFrame:
-    """(ids, vectors): blocks of at most ``rows`` rows, packed as 64-bit integers; short vectors end in zeros."""
-
-    def pack(batches):
+    for query_ids, queries in asked:
+        found = []
+        for query_id, query in zip(query_ids, queries):
+            own = np.zeros(index.shape[2] * 64, bool)
+            own[:len(ids)] = ids == query_id
+            allowed = every & ~np.packbits(own, bitorder="little").view(np.uint64)
+            rows = _positions(best_rows(added(index, query), allowed, k))
+            scores = vectors[rows] @ query
+            order = np.lexsort((ids[rows], -scores))[:k]
+            found.append((np.full(len(order), query_id), ids[rows[order]], scores[order]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
+
+
+def _unpacked(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of (id, vector) rows; vectors shorter than ``width`` end in zeros."""
+    lengths = pa.compute.list_value_length(batch[1]).to_numpy()
+    vectors = np.zeros((batch.num_rows, width), np.int64)
+    vectors[np.arange(width) < lengths[:, None]] = batch[1].flatten().to_numpy()
+    return batch[0].to_numpy(), vectors
+
+
+def _search(files: list[str], width: int, k: int):
+    """Search of Arrow batches, each a block of rows, for the queries in ``files``."""
+
+    def asked() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for file in files:
+            system, path = FileSystem.from_uri(file)
+            with pq.ParquetFile(path, filesystem=system) as queries:
+                for batch in queries.iter_batches(_QUERIES_READ):
+                    yield _unpacked(batch, width)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, rows):
-                part = batch.slice(i, rows)
-                lengths = pa.compute.list_value_length(part[1]).to_numpy()
-                packed = np.zeros((part.num_rows, width), np.int64)
-                packed[np.arange(width) < lengths[:, None]] = part[1].flatten().to_numpy()
-                yield pa.RecordBatch.from_pydict({"ids": [part[0].to_numpy().tobytes()], "vectors": [packed.tobytes()]})
+            yield from search_block(*_unpacked(batch, width), asked(), k)
 
-    return df.select(F.col(id_column).cast("bigint"), F.col(vector)).mapInArrow(pack, "ids binary, vectors binary")
+    return search
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 256, id_column: str = "vec_id",
@@ -138,31 +155,22 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 256
     row never matches a query of its own id. Vectors that are null or hold null
     or non-finite parts take no part, nor do rows without an id. Queries that
     repeat an id are asked once per different vector. Shorter vectors count as
-    if they ended in zeros. Empty tables give no rows.
+    if they ended in zeros, empty ones too. Empty tables give no rows.
     """
-    schema = "query_id bigint, vec_id bigint, score bigint"
-    candidates = quantised(vectors.where(F.col(id_column).isNotNull()), vector, scale)
-    asked = quantised(queries.where(F.col(id_column).isNotNull()), vector, scale).select(id_column, vector).distinct()
-    width = candidates.agg(F.max(F.size(vector))).first()[0] or 0
-    rows = saved(_blocks(candidates, id_column, vector, _BLOCK_ROWS, width))
-    asks = saved(_blocks(asked, id_column, vector, _BLOCK_QUERIES, width))
-    n_rows, n_asks = (max(1, b.count()) for b in (rows, asks))
-
-    def sent(blocks: DataFrame, own: int, other: int, own_first: bool) -> DataFrame:
-        """Each block with a slot of its own and one copy for every slot of the other side."""
-        mine, theirs = F.pmod(F.xxhash64("ids"), F.lit(own)), F.explode(F.sequence(F.lit(0), F.lit(other - 1)))
-        left, right = ("a", "b") if own_first else ("b", "a")
-        return blocks.withColumns({left: mine.cast("int"), "asks": F.lit(not own_first)}).withColumn(right, theirs)
-
-    def meet(group: pd.DataFrame) -> pd.DataFrame:
-        unpacked = [[(np.frombuffer(i, np.int64), np.frombuffer(v, np.int64).reshape(-1, width))
-                     for i, v in zip(side["ids"], side["vectors"])]
-                    for side in (group[~group["asks"]], group[group["asks"]])]
-        found = [search_block(*block, *ask, k) for block in unpacked[0] for ask in unpacked[1]]
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-
-    met = sent(rows, n_rows, n_asks, True).unionByName(sent(asks, n_asks, n_rows, False))
+    spark = vectors.sparkSession
+    candidates = saved(_quantised_rows(vectors, id_column, vector, scale))
+    folder = work_path(spark, "vector-queries")
+    _quantised_rows(queries, id_column, vector, scale).distinct().write.parquet(folder)
+    rows, width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
+    search = _search(spark.read.parquet(folder).inputFiles(), max(1, width or 0), k)
+    # Blocks of full size where there are many rows, smaller ones where tasks would stand idle.
+    parts = max(-(-rows // _BLOCK_ROWS), min(spark.sparkContext.defaultParallelism, -(-rows // _LEAST_ROWS)), 1)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return met.groupBy("a", "b").applyInPandas(meet, schema) \
+    return candidates.repartition(parts).mapInArrow(search, "query_id bigint, vec_id bigint, score bigint") \
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
         .select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+
+
+def _quantised_rows(df: DataFrame, id_column: str, vector: str, scale: int) -> DataFrame:
+    rows = quantised(df.where(F.col(id_column).isNotNull()), vector, scale)
+    return rows.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector).alias("vector"))

@@ -24,13 +24,15 @@ from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.common import join_measured, saved, text_function
+from patronage.llm import bloom
+from patronage.llm.common import BROADCAST_ROWS, saved, text_function
 
 # Equal payloads of at least this many bytes are stored once.
 SHARED_BYTES = 1000
+_BROADCAST_PAYLOADS = BROADCAST_ROWS
 _FILE_BYTES = 1 << 30
 _RANGE_BYTES = 1 << 23
 _BLOCK_LINES = 3_000
@@ -38,6 +40,7 @@ _DIRECTORY_ENTRIES = 50_000
 _URL = re.compile(r"(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]*)(:\d+)?([^#]*)")
 _UNSAFE = re.compile(r"[\x00-\x20\x7f]")
 _CAPTURE = "key string, page_id bigint, file string, offset bigint, length bigint"
+_BLOCK = "first string, last string, file string, offset bigint, length bigint"
 _RECORD = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
 
 
@@ -53,16 +56,20 @@ def _store(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if re.match(r"[a-z0-9]+:", path) else f"file://{path}")
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def _page(page_id: int | None) -> str:
+    return f"<urn:page:{'' if page_id is None else page_id}>"
+
+
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One compressed WARC record; with ``refers_to``, a revisit that holds only the HTTP headers."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
-    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {_page(page_id)}",
              f"WARC-Date: {date}", "Content-Type: application/http; msgtype=response", f"WARC-Payload-Digest: sha1:{digest}"]
     if url is not None:
         lines.append("WARC-Target-URI: " + _UNSAFE.sub(lambda c: f"%{ord(c[0]):02X}", url))
     if refers_to is not None:
-        lines += [f"WARC-Refers-To: <urn:page:{refers_to}>",
+        lines += [f"WARC-Refers-To: {_page(refers_to)}",
                   "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     head = "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]).encode()
     packer = zlib.compressobj(6, zlib.DEFLATED, 31)
@@ -74,7 +81,7 @@ def parse_record(data: bytes) -> dict:
     head, _, block = zlib.decompress(data, 31)[:-4].partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = block.partition(b"\r\n\r\n")
-    page = lambda name: int(fields[name][10:-1]) if name in fields else None
+    page = lambda name: int(fields[name][10:-1]) if len(fields.get(name, "")) > 11 else None
     out = {"page_id": page("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],
            "refers_to": page("WARC-Refers-To"), "payload": payload, "payload_bytes": len(payload)}
     if out["refers_to"] is not None:
@@ -83,20 +90,41 @@ def parse_record(data: bytes) -> dict:
     return out | {"payload_digest": hashlib.sha1(payload).hexdigest()}
 
 
+def _with_first(rows: DataFrame, shared: DataFrame) -> DataFrame:
+    """``rows`` with ``first`` of the ``shared`` payload (_digest, first) that they hold, if any.
+
+    Where too many payloads are shared to broadcast them, a Bloom filter keeps
+    pages that hold none of them where they are; only the others are shuffled.
+    """
+    same = F.col("digest") == F.col("_digest")
+    if shared.limit(_BROADCAST_PAYLOADS + 1).count() <= _BROADCAST_PAYLOADS:
+        return rows.join(F.broadcast(shared), same, "left").drop("_digest")
+
+    def key(digest: str) -> Column:
+        return F.xxhash64(digest).bitwiseAND(F.lit(2 ** 63 - 1))
+
+    keys = saved(shared.select(F.lit(0).alias("shard"), key("_digest").alias("key")))
+    known = rows.sparkSession.sparkContext.broadcast(bloom.build(keys, 1))
+    may_share = text_function(lambda values: pa.array(known.value.may_hold(0, values.to_numpy())), "boolean", rows=10_000)
+    tested = rows.withColumn("_shared", may_share(key("digest")))
+    alone = tested.where("NOT _shared").withColumn("first", F.lit(None).cast("bigint"))
+    return alone.unionByName(tested.where("_shared").join(shared, same, "left").drop("_digest")).drop("_shared")
+
+
 def write_archive(pages: DataFrame, folder: str) -> DataFrame:
     """Write ``pages`` (page_id, url, html) to WARC files in ``folder``; returns the saved captures.
 
     Null pages have an empty payload and null URLs no target. Of equal payloads
     of at least 1,000 bytes the one with the largest page id is the response.
-    Rows that repeat a page id are written once each.
+    Rows that repeat a page id are written once each; those without one are
+    always responses.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")) \
         .withColumn("digest", F.sha1("payload"))
     shared = saved(rows.where(F.length("payload") >= SHARED_BYTES).groupBy("digest")
                    .agg(F.max("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
                    .select(F.col("digest").alias("_digest"), "first"))
-    rows = join_measured(rows, shared, F.col("digest") == F.col("_digest")) \
-        .withColumn("refers_to", F.when(F.col("first") != F.col("page_id"), F.col("first")))
+    rows = _with_first(rows, shared).withColumn("refers_to", F.when(F.col("first") != F.col("page_id"), F.col("first")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _store(folder)
@@ -126,19 +154,20 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
 class CaptureIndex:
     """Sparse directory over blocks of captures sorted by URL key; small enough to ship to every task.
 
-    An entry is a block's first key and page id, then its file, offset and
-    length. Sorted, entries are in the order of the captures, also where one
-    key fills blocks in several files.
+    An entry is a block's first and last key, then its file, offset and length.
+    Sorted, entries are in the order of the captures, also where one key fills
+    blocks in several files.
     """
 
-    def __init__(self, folder: str, entries: list[tuple[str, int, str, int, int]]):
+    def __init__(self, folder: str, entries: list[tuple[str, str, str, int, int]]):
         self.folder = folder
         self.entries = sorted(entries)
         self.first_keys = [e[0] for e in self.entries]
+        self.last_keys = [e[1] for e in self.entries]
 
     def blocks(self, key: str) -> range:
         """Numbers of the blocks that can hold ``key``."""
-        return range(max(0, bisect_left(self.first_keys, key) - 1), bisect_right(self.first_keys, key))
+        return range(bisect_left(self.last_keys, key), bisect_right(self.first_keys, key))
 
     def lines(self, block: int) -> list[list[str]]:
         """Captures of one block."""
@@ -162,8 +191,9 @@ def build_index(captures: DataFrame, folder: str) -> CaptureIndex:
 
             def close_block() -> None:
                 at = out.tell()
-                out.write(zlib.compress("\n".join("\t".join(map(str, r.values())) for r in waiting).encode()))
-                entries.append({"key": waiting[0]["key"], "page_id": waiting[0]["page_id"], "file": name,
+                lines = ["\t".join("" if v is None else str(v) for v in r.values()) for r in waiting]
+                out.write(zlib.compress("\n".join(lines).encode()))
+                entries.append({"first": waiting[0]["key"], "last": waiting[-1]["key"], "file": name,
                                 "offset": at, "length": out.tell() - at})
 
             for batch in batches:
@@ -179,7 +209,7 @@ def build_index(captures: DataFrame, folder: str) -> CaptureIndex:
 
     parts = max(1, min(2_000, rows // (4 * per_block)))
     blocks = captures.repartitionByRange(parts, "key", "page_id").sortWithinPartitions("key", "page_id") \
-        .mapInArrow(write, _CAPTURE)
+        .mapInArrow(write, _BLOCK)
     return CaptureIndex(folder, [tuple(r) for r in blocks.collect()])
 
 
@@ -202,7 +232,7 @@ def lookup(urls: DataFrame, index: CaptureIndex, url: str = "url") -> DataFrame:
                     number = row["block"]
                     lines = shared.value.lines(number)
                 for line in lines[bisect_left(lines, row["key"], key=lambda x: x[0]):bisect_right(lines, row["key"], key=lambda x: x[0])]:
-                    found.append({"key": line[0], "page_id": int(line[1]), "file": line[2], "offset": int(line[3]), "length": int(line[4])})
+                    found.append({"key": line[0], "page_id": int(line[1]) if line[1] else None, "file": line[2], "offset": int(line[3]), "length": int(line[4])})
             if found:
                 yield pa.RecordBatch.from_pylist(found)
 

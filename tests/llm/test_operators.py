@@ -118,7 +118,9 @@ def test_mix_meets_its_targets(documents):
     assert sum(len(WORD.findall(r.text or "")) for r in mixed.collect()) == sum(r.taken for r in report.collect())
 
 
-def test_archive_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("broadcast", [1000, 0])
+def test_archive_round_trip(spark, tmp_path, monkeypatch, broadcast):
+    monkeypatch.setattr(warc, "_BROADCAST_PAYLOADS", broadcast)
     shared = "<p>é</p>" * 300
     pages = [(1, "http://www.example.com/a", shared), (5, "http://example.com:80/b?q=1", shared), (3, "http://b.example.org/", shared),
              (4, None, "short"), (6, "http://www.example.com/a", "short"), (7, "odd url\n", None), (8, "http://www.example.com/a", "<x>" * 999)]
@@ -142,6 +144,14 @@ def test_a_url_that_fills_several_index_files_hides_no_other(spark, tmp_path, mo
     assert sorted(r.page_id for r in got) == list(range(1007))
 
 
+def test_pages_without_an_id_are_archived_as_responses(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_BLOCK_LINES", 5)
+    pages = [(None, "http://a.example.com/", "x" * 2000)] * 100 + [(9, "http://a.example.com/", "x" * 2000), (3, None, "x" * 2000), (4, "http://b.example.com/", "y")]
+    got = warc.archive_and_read(spark, spark.createDataFrame(pages, "page_id bigint, url string, html string"), str(tmp_path)).collect()
+    assert sorted((str(r.page_id), r.record_type, r.refers_to) for r in got) == sorted(
+        [("None", "response", None)] * 100 + [("9", "response", None), ("3", "revisit", 9), ("4", "response", None)])
+
+
 def test_letters_marks_and_case_encode_as_the_library_does(vocabulary):
     library, coder = Tokenizer.from_str(vocabulary), bpe.Transducer(vocabulary)
     words = [a + b + c for a in ("", "X", "ª", "İ", "É", "ß", "1", "'", "<|endoftext|>") for b in ("", "a", "ÀB", "don't", "dogs")
@@ -268,6 +278,25 @@ def test_models_handle_odd_rows(spark, documents):
         assert len(scores) == 4 and all(0 <= s <= 1 for s in scores)
 
 
+def test_empty_and_short_vectors_count_as_zeros(spark):
+    def matches(rows: list) -> list[tuple]:
+        df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+        return sorted(map(tuple, topk.top_matches(df, df.where("vec_id = 0"), 2).collect()))
+
+    assert matches([(0, []), (2, []), (1, []), (3, [])]) == [(0, 1, 1, 0), (0, 2, 2, 0)]
+    assert matches([(0, [1.0, 1.0]), (1, [1.0]), (2, []), (3, [-1.0, -1.0])]) == [(0, 1, 1, 65536), (0, 2, 2, 0)]
+    assert matches([(0, [1.0])]) == []
+
+
+def test_mix_keeps_columns_of_any_name(spark, documents):
+    names = ["target", "edge", "copies", "with_edge", "source_size", "_size", "_place", "_source", "_row", "_plan", "_times", "_key"]
+    clashing = documents.withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in names})
+    got, plain = mixing.mixed(clashing, (3, 1, 2), 1.5), mixing.mixed(documents, (3, 1, 2), 1.5)
+    assert got.columns == clashing.columns
+    assert got.select(*documents.columns).exceptAll(plain).isEmpty() and got.count() == plain.count()
+    assert got.where(F.col("edge") != F.concat(F.lit("edge"), F.col("doc_id").cast("string"))).isEmpty()
+
+
 def test_documents_keep_their_language_if_none_can_be_learnt(spark):
     rows = [(5, "some words", None), (6, "палец", "ru"), (7, "12 !?", None), (8, None, None), (9, "", "en")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")

@@ -6,6 +6,7 @@ import datetime as dt
 import io
 import os
 import tempfile
+import tracemalloc
 import zipfile
 
 import pytest
@@ -93,6 +94,25 @@ def test_workbooks_first_sheet(spark):
     assert set(got["Description"].dropna()) == {ROWS[1][5], ROWS[2][5]}
 
 
+def test_long_sheets_are_read_in_bounded_memory(spark, tmp_path):
+    content = _xlsx([HEADER] + ROWS * 10_000)
+    tracemalloc.start()
+    rows = sum(1 for _ in workbooks.sheet_rows(content))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 30_001 and peak < 5_000_000
+    (tmp_path / "long.xlsx").write_bytes(content)
+    got = workbooks.read_workbooks(spark, str(tmp_path)).groupBy(*HEADER).count().collect()
+    assert sorted(map(list, got)) == sorted([*r, 10_000] for r in ROWS)
+
+
+def test_old_workbooks_are_named_in_an_error(spark, tmp_path):
+    (tmp_path / "new.xlsx").write_bytes(_xlsx([HEADER] + ROWS))
+    (tmp_path / "sales.XLS").write_bytes(b"old")
+    with pytest.raises(delimited.IngestError, match="sales.XLS"):
+        workbooks.read_workbooks(spark, str(tmp_path))
+
+
 def test_csv_export_round_trip(spark, small_dir):
     from patronage.plans import jobs
     customers = jobs.customer_table(spark, small_dir)

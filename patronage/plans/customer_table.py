@@ -20,6 +20,9 @@ from patronage.operators.customers import (
 from patronage.operators.scoring import DEFAULT_BINS, score_customers
 from patronage.session import ensure_checkpoint_dir
 
+# Tables with one row per group are broadcast up to this many rows.
+BROADCAST_GROUPS = 100_000
+
 CUSTOMER_COLUMNS = (
     "customer_id", "recency", "frequency", "monetary", "first_purchase", "last_purchase",
     "num_items", "num_products", "country", "tenure", "avg_order_value",
@@ -73,6 +76,8 @@ def build_customer_tables(clean_lines: DataFrame, by: str) -> DataFrame:
     agg = purchase_aggregates(keyed).checkpoint()
     groups = agg.groupBy(F.col("customer_id.group").alias("_group")).agg(
         F.max("frequency").alias("_most"), (F.max("last_purchase") + F.expr("INTERVAL 1 DAY")).alias("_snapshot")).checkpoint()
+    if groups.count() <= BROADCAST_GROUPS:  # keeps the customers of a large group where they are
+        groups = F.broadcast(groups)
     dated = agg.join(groups, F.col("customer_id.group") == F.col("_group"))
     features = purchase_cadence(rfm_base(keyed, F.col("_snapshot"), aggregates=dated)) \
         .withColumn("_group", F.col("customer_id.group")).withColumn("customer_id", F.col("customer_id.id"))

@@ -16,6 +16,7 @@ from patronage.operators.cleaning import clean_lines_unchecked
 from patronage.sources import delimited, sinks, workbooks
 from patronage.sources.tables import LINEAGE_COLUMNS
 from patronage.streaming.incremental import IncrementalLoad
+from patronage.streaming.line_store import LineStore, customer_bucket
 from patronage.streaming.streams import CustomerTotalsStream, DailyRevenueStream, run_stream
 
 HEADER = ["InvoiceNo", "CustomerID", "InvoiceDate", "Quantity", "UnitPrice", "Description"]
@@ -188,6 +189,18 @@ def test_streams_count_late_and_resent_rows_once(spark):
     assert got == {10: (2, 12.0), 11: (1, 3.0), 12: (1, 9.0)}
 
 
+def test_a_merge_adds_one_file_to_each_part(spark, tmp_path):
+    store = LineStore(spark, str(tmp_path / "lines"), "bucket", customer_bucket(4))
+    at = dt.datetime(2024, 5, 1)
+    for first in (0, 400):
+        rows = [(str(i), "A", "thing", float(i), 1.0, 1.0, at, i, "France") for i in range(first, first + 400)]
+        lines = spark.createDataFrame(rows, "invoice_no string, stock_code string, description string, quantity double, unit_price double, "
+                                            "total_price double, invoice_ts timestamp_ntz, customer_id bigint, country string")
+        store.merge(lines.repartition(6))
+    assert store.lines().count() == 800
+    assert len(store.read().inputFiles()) == 2 * 4
+
+
 def test_customer_totals_survive_a_stop_while_a_batch_is_written(spark, tmp_path):
     # Made-up drops: one file each, the last one empty after cleaning.
     drops = [_raw(spark, [r for r in LINES if r[8] == f]) for f in ("f1", "f2", "f3")] + [_raw(spark, LINES[-1:])]

@@ -83,3 +83,13 @@ def test_computed_columns_keep_their_place(spark):
     df = spark.createDataFrame([(1, "2", 3)], "`a.b` int, n string, c int")
     out = computed_once(df, {"n": F.col("n").cast("int"), "new": F.lit(5)})
     assert out.columns == ["a.b", "n", "c", "new"] and tuple(out.first()) == (1, 2, 3, 5)
+
+
+def test_lines_are_shuffled_before_copies_are_dropped(spark):
+    # Zeros of both signs count as equal.
+    lines = spark.createDataFrame([("a", 0.0), ("a", -0.0), ("a", 1.0), (None, 1.0), (None, 1.0)], "`stock.code` string, price double")
+    once = cleaning.dedupe_lines(lines)
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
+    assert sorted(map(tuple, once.collect()), key=str) == [("a", 0.0), ("a", 1.0), (None, 1.0)]

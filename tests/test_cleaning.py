@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.headers import normalise_header, plan_column_mapping
 from patronage.functions.rows import computed_once
-from patronage.operators import cleaning
+from patronage.operators import cleaning, quality
 from patronage.operators.conform import conform_columns
 from patronage.sources import tables
 
@@ -93,3 +93,11 @@ def test_lines_are_shuffled_before_copies_are_dropped(spark):
     assert plan.count("Exchange") == 1
     assert plan.rindex("Aggregate") < plan.index("Exchange")
     assert sorted(map(tuple, once.collect()), key=str) == [("a", 0.0), ("a", 1.0), (None, 1.0)]
+
+
+def test_profile_counts_copies_after_a_single_shuffle_of_whole_lines(spark):
+    raw = spark.createDataFrame([("a", "1"), ("a", "1"), ("a", None), (None, None), (None, None)], "stock string, price string")
+    profile = quality.raw_profile(raw)
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Aggregate") < plan.rindex("Exchange")
+    assert tuple(profile.first()) == (5, 2, 50.0, 40.0)

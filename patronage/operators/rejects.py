@@ -18,7 +18,7 @@ from patronage.functions.headers import CANONICAL
 from patronage.functions.rows import computed_once
 from patronage.operators import cleaning
 from patronage.operators.conform import conform_columns
-from patronage.session import ensure_checkpoint_dir
+from patronage.session import work_path
 
 KEPT = "kept"
 
@@ -32,6 +32,13 @@ def _reason() -> Column:
             .when(~F.coalesce(cleaning.is_positive("total_price"), F.lit(False)), "bad amount"))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` from files that hold it column by column; a checkpoint of whole rows takes about three times the space."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def judged_lines(df: DataFrame, lineage: Sequence[str], mapping: dict[str, str] | None = None,
                  timestamp_formats: Sequence[str] = cleaning.DEFAULT_TIMESTAMP_FORMATS) -> DataFrame:
     """Raw lines with their reason, written once: ``line`` (a number), ``raw`` (the row as it came), ``clean``, ``reason``.
@@ -39,7 +46,6 @@ def judged_lines(df: DataFrame, lineage: Sequence[str], mapping: dict[str, str]
     ``clean`` holds the cleaned fields by which lines are compared; the
     ``lineage`` columns (file name, landing time) are not among them.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     named = conform_columns(df, mapping)
     cleaning.validate_columns(named)
     id_type = "bigint" if cleaning.customer_ids_are_numeric(named) else "string"
@@ -51,9 +57,10 @@ def judged_lines(df: DataFrame, lineage: Sequence[str], mapping: dict[str, str]
     lines = cleaning.derive_amounts(cleaning.clean_quantities(cleaning.synthesize_invoices(lines)))
     lines = cleaning.fill_default_columns(lines)
     compared = [c for c in lines.columns if c != "_raw"]
-    return lines.select(F.monotonically_increasing_id().alias("line"), F.col("_raw").alias("raw"),
-                        F.struct(*sorted(compared, key=lambda c: (c not in CANONICAL, c))).alias("clean"),
-                        _reason().alias("reason")).checkpoint()
+    judged = lines.select(F.monotonically_increasing_id().alias("line"), F.col("_raw").alias("raw"),
+                          F.struct(*sorted(compared, key=lambda c: (c not in CANONICAL, c))).alias("clean"),
+                          _reason().alias("reason"))
+    return _written(judged, "judged-lines")
 
 
 def first_copies(judged: DataFrame, landed: str, file: str) -> DataFrame:
@@ -68,7 +75,7 @@ def first_copies(judged: DataFrame, landed: str, file: str) -> DataFrame:
 
 def split_lines(judged: DataFrame, landed: str, file: str) -> tuple[DataFrame, DataFrame]:
     """(dropped, kept): every dropped line as it came, with its ``reason``; line number and file of every kept one."""
-    kept = first_copies(judged, landed, file).checkpoint()
+    kept = _written(first_copies(judged, landed, file), "kept-lines")
     repeated = judged.where("reason IS NULL").join(kept, "line", "left_anti").withColumn("reason", F.lit("repeated"))
     columns = ["raw", "reason"]
     dropped = judged.where("reason IS NOT NULL").select(*columns).unionByName(repeated.select(*columns))

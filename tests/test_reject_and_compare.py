@@ -35,6 +35,16 @@ def test_each_line_has_its_first_reason_and_the_earliest_copy_stays(spark):
     assert dropped.drop("reason").exceptAll(raw).isEmpty() and dropped.count() == len(rows) - 2
 
 
+def test_judged_lines_are_kept_in_compressed_files_under_any_header(spark):
+    # Made-up export lines.
+    raw = spark.createDataFrame([("1", "10", "2024-01-01", "2", "1.0"), ("1", "10", "2024-01-01", "2", "1.0"), ("2", None, None, None, None)],
+                                "`Invoice No` string, `Customer ID` string, `Invoice Date` string, Quantity string, `Unit Price` string")
+    judged = rejects.judged_lines(raw, [])
+    assert judged.inputFiles() and all(f.endswith(".parquet") for f in judged.inputFiles())
+    assert judged.select("raw.*").exceptAll(raw).isEmpty() and judged.count() == 3
+    assert sorted(str(r["reason"]) for r in judged.select("reason").collect()) == ["None", "None", "no customer"]
+
+
 def test_kept_lines_are_the_clean_lines(spark, small_dir):
     report = jobs.rejected_lines(spark, small_dir)
     assert report.where("reason = 'kept'").agg(F.sum("lines")).first()[0] == jobs.clean_transactions(spark, small_dir).count()

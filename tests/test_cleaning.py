@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.functions import rows as whole_rows
 from patronage.functions.headers import normalise_header, plan_column_mapping
 from patronage.functions.rows import computed_once
 from patronage.operators import cleaning, quality
@@ -101,3 +102,12 @@ def test_profile_counts_copies_after_a_single_shuffle_of_whole_lines(spark):
     plan = profile._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Aggregate") < plan.rindex("Exchange")
     assert tuple(profile.first()) == (5, 2, 50.0, 40.0)
+
+
+def test_tasks_that_compare_lines_grow_in_number_with_the_lines(spark, monkeypatch):
+    monkeypatch.setattr(whole_rows, "TASK_ROWS", 5)
+    raw = spark.createDataFrame([(str(i % 100), "2024-01-02 10:00:00", "1", "5", "i1", "s1", "FR") for i in range(120)],
+                                "customer_id string, date string, quantity string, price string, invoice string, stock_code string, country string")
+    clean = cleaning.clean_transactions(raw)
+    assert clean.count() == 100
+    assert clean.rdd.getNumPartitions() == 24 == cleaning.dedupe_lines(raw).rdd.getNumPartitions()

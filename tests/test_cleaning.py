@@ -111,3 +111,15 @@ def test_tasks_that_compare_lines_grow_in_number_with_the_lines(spark, monkeypat
     clean = cleaning.clean_transactions(raw)
     assert clean.count() == 100
     assert clean.rdd.getNumPartitions() == 24 == cleaning.dedupe_lines(raw).rdd.getNumPartitions()
+
+
+def test_usual_date_layout_is_read_like_its_pattern(spark):
+    # Made-up dates, some of them impossible or only close to the layout.
+    texts = ["2023-03-26 02:30:00", "2023-02-30 10:00:00", "2024-02-29 23:59:59", "2023-01-01 24:00:00", "0000-01-01 00:00:00",
+             "2023-1-01 00:00:00", " 2023-01-01 00:00:00", "2023-01-01 00:00:00\n", "2023-01-01T00:00:00", "2023-01-01", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    usual = cleaning.parse_timestamp(F.col("text"), df.schema["text"].dataType, ["yyyy-MM-dd HH:mm:ss"])
+    pattern = F.when(F.try_to_timestamp("text", F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull(), F.to_timestamp_ntz("text", F.lit("yyyy-MM-dd HH:mm:ss")))
+    found = df.select(usual.eqNullSafe(pattern), usual.isNotNull()).collect()
+    assert all(r[0] for r in found)
+    assert [r[1] for r in found] == [True, False, True, False, True] + [False] * 7
